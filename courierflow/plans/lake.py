@@ -126,7 +126,12 @@ def replay_ingest_runs(spark: SparkSession, raw_path: str, lake_root: str) -> st
 
 
 def curated_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated zone after replaying every ingest run with dynamic partition overwrite."""
-    root = job_dir(spark, "lake-replay")
-    curated = replay_ingest_runs(spark, table_path(data_dir, "raw_orders"), root)
-    return lake.read_curated(spark, curated)
+    """The curated zone as replaying every ingest run with dynamic partition overwrite leaves it.
+
+    Computed in one pass from each order's per-run versions (see
+    :mod:`courierflow.operators.replay`); :func:`replay_ingest_runs` is the
+    literal run-by-run job and gives the same rows.
+    """
+    from courierflow.operators.replay import replayed_curated_lake
+
+    return replayed_curated_lake(raw_orders(spark, data_dir))

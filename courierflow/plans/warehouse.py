@@ -143,15 +143,22 @@ def _one_day():
 
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final fact (with natural keys) after loading every ingest run in order."""
-    root = job_dir(spark, "warehouse-incremental")
-    return load_runs_incrementally(spark, table_path(data_dir, "raw_orders"), root)["fact_order"]
+    """Final fact (with natural keys) after loading every ingest run in order.
+
+    Computed in one pass (:func:`courierflow.operators.replay.incremental_warehouse`);
+    :func:`load_runs_incrementally` is the literal run-by-run load and agrees.
+    """
+    from courierflow.operators.replay import incremental_warehouse
+
+    return incremental_warehouse(lake.read_raw_orders(spark, table_path(data_dir, "raw_orders")))["fact_order"]
 
 
 def driver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver dimension after the run-by-run load, with the run that first brought each courier."""
-    root = job_dir(spark, "warehouse-incremental")
-    dim = load_runs_incrementally(spark, table_path(data_dir, "raw_orders"), root)["dim_driver"]
+    from courierflow.operators.replay import incremental_dimension, per_run_star_orders
+
+    raw = lake.read_raw_orders(spark, table_path(data_dir, "raw_orders"))
+    dim = incremental_dimension(per_run_star_orders(raw), "dim_driver")
     return dim.select("driver_key", "driver_id", "driver_age", "driver_rating", "vehicle_type", "first_run")
 
 
