@@ -52,7 +52,8 @@ def encode_event(status: Column, ts: Column) -> Column:
     fields = [
         F.col("order_id").alias("order_id"),
         status.alias("status"),
-        F.date_format(ts, EVENT_TIME_FORMAT).alias("timestamp"),
+        # Rendered in UTC whatever the session time zone.
+        F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), EVENT_TIME_FORMAT).alias("timestamp"),
         F.col("restaurant_id").alias("restaurant_id"),
         F.col("driver_id").alias("driver_id"),
         F.col("city").alias("city"),

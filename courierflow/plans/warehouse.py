@@ -259,3 +259,52 @@ def check_not_null_keys(spark, data_dir):
 def data_test_suite(spark, data_dir):
     fact, dims = lake_fact(_replayed_lake(spark, data_dir))
     return quality.data_test_results(fact, dims)
+
+
+# ---------------------------------------------------------------- database export
+
+FACT_EXTRACT_SQL = (
+    'SELECT "order_id", "restaurant_key", "driver_key", "zone_key", "date_key", "distance_km", '
+    '"prep_time_min", "delivery_time_min", "order_amount", "is_late" FROM fact_order')
+
+
+def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], url: str) -> DataFrame:
+    """Replace the star tables in a database, then read the fact back through a query."""
+    from courierflow.sources.jdbc import export_star, read_query
+
+    export_star(spark, tables, url)
+    return read_query(spark, url, FACT_EXTRACT_SQL, partition_column='"date_key"')
+
+
+def jdbc_warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse, export it to an embedded Derby database and read the fact back."""
+    root = job_dir(spark, "warehouse-jdbc")
+    tables = refresh_warehouse(spark, table_path(data_dir, "raw_orders"), f"{root}/lake", f"{root}/warehouse")
+    # Embedded Derby lives on the driver's local disk; a deployment passes its own database URL
+    # to export_warehouse instead.
+    local = root[len("file:"):] if root.startswith("file:") else root
+    url = f"jdbc:derby:{local}/derby/warehouse;create=true"
+    return export_warehouse(spark, tables, url)
+
+
+# ---------------------------------------------------------------- stage counts
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts from raw records to the model's training rows, one row per stage."""
+    from functools import reduce
+
+    from courierflow.operators import cleanse, eta
+
+    raw = lake.read_raw_orders(spark, table_path(data_dir, "raw_orders"))
+    cleansed = cleanse.clean_orders(raw)
+    curated = cleanse.enrich_orders(cleansed)
+    tables = star.build_star(curated)
+    joined = eta.joined_training_rows(tables["fact_order"], tables["dim_driver"])
+    complete = eta.complete_features(joined)
+    kept = complete.filter(F.col("distance_km") <= eta.MAX_DISTANCE_KM)
+    stages = [("raw", raw), ("cleansed", cleansed), ("curated", curated),
+              *[(n, tables[n]) for n in ("dim_restaurant", "dim_driver", "dim_zone", "dim_date", "fact_order")],
+              ("training_joined", joined), ("training_complete", complete), ("training_kept", kept)]
+    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
+              for name, df in stages]
+    return reduce(lambda a, b: a.unionByName(b), counts)

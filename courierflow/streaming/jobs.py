@@ -114,7 +114,8 @@ def hourly_rollup(completed: DataFrame) -> DataFrame:
     No watermark: a completion arriving late still updates its hour.  State is
     one row per (hour, city) seen.
     """
-    return (completed.groupBy(F.date_trunc("hour", "time_delivered").alias("window_start"), "city")
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("time_delivered") / 3600) * 3600)
+    return (completed.groupBy(hour_start.alias("window_start"), "city")
             .agg(F.count(F.lit(1)).alias("completed_orders"),
                  F.count_if(F.col("is_late")).alias("late_orders"),
                  F.avg("delivery_time_min").alias("avg_delivery_time_min")))
