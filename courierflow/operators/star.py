@@ -8,6 +8,7 @@ Surrogate keys are dense, numbered in ascending natural-key order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,8 +82,13 @@ def build_fact(star: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_star(curated: DataFrame) -> dict[str, DataFrame]:
-    """All five star tables from curated orders."""
-    star = star_orders(curated)
+    """All five star tables from curated orders.
+
+    The star orders feed four dimension aggregates and the fact join, so they
+    are persisted (memory, spilling to disk) and computed once; a lost block
+    is recomputed from the deterministic lineage.
+    """
+    star = star_orders(curated).persist(StorageLevel.MEMORY_AND_DISK)
     dims = build_dimensions(star)
     return {**dims, "fact_order": build_fact(star, dims)}
 

@@ -58,8 +58,8 @@ def replay_topic(spark: SparkSession, topic_path: str, root: str, segments: int
 
 
 def stream_order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed orders in the lake after streaming the whole topic (four segments)."""
-    paths = replay_topic(spark, table_path(data_dir, "order_events"), job_dir(spark, "stream"), segments=4)
+    """Completed orders in the lake after streaming the whole topic (three segments)."""
+    paths = replay_topic(spark, table_path(data_dir, "order_events"), job_dir(spark, "stream"), segments=3)
     return read_lake_completions(spark, paths["lake"])
 
 
@@ -73,7 +73,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def completed_orders_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly completions per city, rolled up by a stream over the lake's completions."""
     paths = replay_topic(spark, table_path(data_dir, "order_events"), job_dir(spark, "stream-rollup"),
-                         segments=4, rollup=True)
+                         segments=3, rollup=True)
     return read_hourly_rollup(spark, paths["rollup"])
 
 
