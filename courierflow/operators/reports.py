@@ -148,3 +148,23 @@ SELECT CAST(count(f.distance_km) AS BIGINT) AS rows_with_distance,
          AS restaurants_over_500km
 FROM fact_order f JOIN dim_restaurant r USING (restaurant_key)
 """)
+
+
+def courier_daily_load(fact: DataFrame, dim_driver: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders, mean delivery time and late share per courier and order date (workload report)."""
+    return (fact.join(dim_date.select("date_key", "order_date"), "date_key")
+            .groupBy("driver_key", "order_date")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg("delivery_time_min").alias("avg_delivery_time_min"),
+                 (F.count_if(F.col("is_late")) / F.count(F.lit(1))).alias("late_share"))
+            .join(dim_driver.select("driver_key", "driver_id"), "driver_key")
+            .select("driver_id", "order_date", "orders", "avg_delivery_time_min", "late_share"))
+
+
+COURIER_DAILY_LOAD_SQL = _sql("""
+SELECT d.driver_id, t.order_date, CAST(count(*) AS BIGINT) AS orders,
+       avg(f.delivery_time_min) AS avg_delivery_time_min,
+       count(*) FILTER (WHERE f.is_late) / count(*) AS late_share
+FROM fact_order f JOIN dim_date t USING (date_key) JOIN dim_driver d USING (driver_key)
+GROUP BY d.driver_id, t.order_date
+""")

@@ -308,3 +308,9 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
               for name, df in stages]
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def courier_daily_load(spark, data_dir):
+    """Per courier and day: orders, mean delivery time and late share."""
+    t = star_schema(spark, data_dir)
+    return reports.courier_daily_load(t["fact_order"], t["dim_driver"], t["dim_date"])
