@@ -135,3 +135,32 @@ def curated_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     from courierflow.operators.replay import replayed_curated_lake
 
     return replayed_curated_lake(raw_orders(spark, data_dir))
+
+
+# DuckDB statement over ``raw_orders``: profile of order ids with several raw records.
+DUPLICATE_ORDER_REPORT_SQL = """
+WITH versions AS (
+  SELECT *, count(*) AS n FROM raw_orders WHERE order_id IS NOT NULL GROUP BY ALL
+)
+SELECT order_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions,
+       CAST(count(DISTINCT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) AS BIGINT) AS ingest_runs,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM versions GROUP BY order_id HAVING sum(n) > 1
+"""
+
+
+def _restaurant_id_sql() -> str:
+    def grid(c):
+        return f"replace(replace(printf('%.2f', {c}), '.', 'p'), '-', 'm')"
+
+    return f"""
+SELECT restaurant_lat, restaurant_lon, derived AS restaurant_id, CAST(count(*) AS BIGINT) AS order_rows,
+       CAST(count(*) FILTER (WHERE restaurant_id IS NULL OR restaurant_id <> derived) AS BIGINT) AS mismatched_rows
+FROM (SELECT *, 'REST_' || {grid('restaurant_lat')} || '_' || {grid('restaurant_lon')} AS derived
+      FROM ({cleanse.CLEAN_ORDERS_SQL}))
+GROUP BY restaurant_lat, restaurant_lon, derived
+"""
+
+
+# DuckDB statement over ``raw_orders``: derived restaurant ids per position on cleansed orders.
+RESTAURANT_ID_CHECK_SQL = _restaurant_id_sql()

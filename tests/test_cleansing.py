@@ -103,6 +103,8 @@ def test_odd_rows_against_duckdb(spark, odd_dir):
 
     assert_same_rows(lake.cleansed_orders(spark, odd_dir), cleanse.CLEAN_ORDERS_SQL, odd_dir)
     assert_same_rows(lake.rejected_order_records(spark, odd_dir), cleanse.REJECTED_ORDERS_SQL, odd_dir)
+    assert_same_rows(lake.duplicate_order_report(spark, odd_dir), lake.DUPLICATE_ORDER_REPORT_SQL, odd_dir)
+    assert_same_rows(lake.restaurant_id_check(spark, odd_dir), lake.RESTAURANT_ID_CHECK_SQL, odd_dir)
 
 
 def test_restaurant_grid_ids(spark):
