@@ -107,3 +107,79 @@ def replay_events(curated: DataFrame) -> DataFrame:
     exploded = curated.select("*", F.inline(events))
     return exploded.select("order_id", "status", "event_time",
                            ev.encode_event(F.col("status"), F.col("event_time")).alias("payload"))
+
+
+# ---------------------------------------------------------------- DuckDB statements over ``order_events``
+
+_STATUS_LIST = "['placed', 'cooking', 'picked', 'delivered']"
+_KEY_LIST = "[" + ", ".join(f"'{k}'" for k in EVENT_KEYS) + "]"
+
+# Checked records: the payload as a JSON object (or null), its missing keys and the first failed check.
+# Functions that reject bad JSON only ever see the guarded object text ``j``.
+_CHECKED_SQL = f"""
+SELECT *,
+  CASE WHEN j IS NULL THEN 'not_json'
+       WHEN len(missing) > 0 THEN 'missing_keys'
+       WHEN json_extract_string(j, '$.status') IS NULL
+         OR json_extract_string(j, '$.status') NOT IN ('placed', 'cooking', 'picked', 'delivered')
+         THEN 'unknown_status' END AS error
+FROM (
+  SELECT *, list_sort(list_filter({_KEY_LIST}, lambda k: NOT list_contains(json_keys(j), k))) AS missing
+  FROM (
+    SELECT *, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS j
+    FROM (SELECT *, try(decode(payload)) AS t FROM order_events)
+  )
+)
+"""
+
+EVENT_FORMAT_ERRORS_SQL = f"""
+SELECT topic_partition, msg_offset, error,
+       CASE WHEN error = 'missing_keys' THEN missing ELSE CAST([] AS VARCHAR[]) END AS missing_keys
+FROM ({_CHECKED_SQL}) WHERE error IS NOT NULL
+"""
+
+DECODE_EVENTS_SQL = f"""
+SELECT topic_partition, msg_offset, broker_time,
+  json_extract_string(j, '$.order_id') AS order_id,
+  json_extract_string(j, '$.status') AS status,
+  try_strptime(json_extract_string(j, '$.timestamp'), '%Y-%m-%dT%H:%M:%S') AS event_time,
+  json_extract_string(j, '$.restaurant_id') AS restaurant_id,
+  json_extract_string(j, '$.driver_id') AS driver_id,
+  json_extract_string(j, '$.city') AS city,
+  TRY_CAST(json_extract_string(j, '$.restaurant_lat') AS DOUBLE) AS restaurant_lat,
+  TRY_CAST(json_extract_string(j, '$.restaurant_lon') AS DOUBLE) AS restaurant_lon,
+  TRY_CAST(json_extract_string(j, '$.delivery_lat') AS DOUBLE) AS delivery_lat,
+  TRY_CAST(json_extract_string(j, '$.delivery_lon') AS DOUBLE) AS delivery_lon
+FROM ({_CHECKED_SQL})
+"""
+
+_SEQUENCES_SQL = f"""
+SELECT order_id, statuses,
+       statuses = {_STATUS_LIST} AS is_complete,
+       NOT (len(statuses) <= 4 AND statuses = list_slice({_STATUS_LIST}, 1, len(statuses))) AS wrong_order,
+       fb, fp, fo
+FROM (
+  SELECT json_extract_string(j, '$.order_id') AS order_id,
+         list(json_extract_string(j, '$.status') ORDER BY broker_time, topic_partition, msg_offset) AS statuses,
+         arg_min(broker_time, (broker_time, topic_partition, msg_offset)) AS fb,
+         arg_min(topic_partition, (broker_time, topic_partition, msg_offset)) AS fp,
+         arg_min(msg_offset, (broker_time, topic_partition, msg_offset)) AS fo
+  FROM ({_CHECKED_SQL}) WHERE error IS NULL
+  GROUP BY 1
+)
+"""
+
+ORDER_STATUS_SEQUENCES_SQL = f"SELECT order_id, statuses, is_complete, wrong_order FROM ({_SEQUENCES_SQL})"
+
+EVENT_AUDIT_SQL = f"""
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM order_events) AS total_messages,
+  (SELECT CAST(count(*) AS BIGINT) FROM ({_CHECKED_SQL}) WHERE error IS NOT NULL) AS format_errors,
+  CAST(count(*) AS BIGINT) AS distinct_orders,
+  CAST(count(*) FILTER (WHERE is_complete) AS BIGINT) AS complete_orders,
+  CAST(count(*) - count(*) FILTER (WHERE is_complete) AS BIGINT) AS incomplete_orders,
+  CAST(count(*) FILTER (WHERE wrong_order) AS BIGINT) AS wrong_order_orders,
+  (SELECT coalesce(list(order_id ORDER BY fb, fp, fo), CAST([] AS VARCHAR[]))
+     FROM (SELECT * FROM ({_SEQUENCES_SQL}) WHERE wrong_order ORDER BY fb, fp, fo LIMIT 5)) AS wrong_order_sample
+FROM ({_SEQUENCES_SQL})
+"""

@@ -126,3 +126,16 @@ def test_replay_events_reassemble_to_lake_metrics(spark, small_dir):
     bad = diffs.filter((F.col("distance_diff_km") != 0) | (F.col("prep_diff_min") != 0)
                        | (F.col("delivery_diff_min") != 0) | ~F.col("late_matches"))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_topic_queries_against_duckdb(spark, folder, request):
+    from courierflow.plans import events as jobs
+    from tests.compare import assert_same_rows
+
+    d = request.getfixturevalue(folder)
+    for fn, sql in [(jobs.decode_events, events.DECODE_EVENTS_SQL),
+                    (jobs.event_format_errors, events.EVENT_FORMAT_ERRORS_SQL),
+                    (jobs.order_status_sequences, events.ORDER_STATUS_SEQUENCES_SQL),
+                    (jobs.event_audit, events.EVENT_AUDIT_SQL)]:
+        assert_same_rows(fn(spark, d), sql, d)
