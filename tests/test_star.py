@@ -34,6 +34,17 @@ def test_reports_against_duckdb(spark, medium_dir):
         assert_same_rows(fn(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
 
+def test_checks_and_counts_against_duckdb(spark, odd_dir):
+    from courierflow.operators import eta, quality
+    from courierflow.plans import eta as eta_jobs
+
+    for fn, sql in [(warehouse.check_load_constraints, quality.LOAD_CONSTRAINT_VIOLATIONS_SQL),
+                    (warehouse.check_fk_relationships, quality.ORPHAN_FOREIGN_KEYS_SQL),
+                    (eta_jobs.eta_training_set, eta.TRAINING_SET_SQL),
+                    (warehouse.stage_counts, eta.STAGE_COUNTS_SQL)]:
+        assert_same_rows(fn(spark, odd_dir), sql, odd_dir)
+
+
 def test_star_on_odd_rows(spark, odd_dir):
     tables = warehouse.star_schema(spark, odd_dir)
     for name, sql in STAR_CASES:
