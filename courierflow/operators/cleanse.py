@@ -197,8 +197,35 @@ UNION ALL
 SELECT * EXCLUDE (rn, reason), 'duplicate_order' AS reason FROM ranked WHERE rn > 1
 """
 
-# DuckDB statement over ``raw_orders``: curated orders (cleansed plus measures).
-CURATED_ORDERS_SQL = f"""
+VALID_SQL_PREDICATE = """
+    order_id IS NOT NULL AND driver_id IS NOT NULL
+    AND restaurant_lat IS NOT NULL AND restaurant_lon IS NOT NULL
+    AND delivery_lat IS NOT NULL AND delivery_lon IS NOT NULL
+    AND NOT isnan(CAST(restaurant_lat AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(restaurant_lon AS VARCHAR)::DOUBLE)
+    AND NOT isnan(CAST(delivery_lat AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(delivery_lon AS VARCHAR)::DOUBLE)
+    AND order_date IS NOT NULL AND time_ordered IS NOT NULL
+    AND time_picked IS NOT NULL AND time_delivered IS NOT NULL
+    AND restaurant_lat BETWEEN -90 AND 90 AND delivery_lat BETWEEN -90 AND 90
+    AND restaurant_lon BETWEEN -180 AND 180 AND delivery_lon BETWEEN -180 AND 180
+    AND (driver_rating IS NULL OR (NOT isnan(CAST(driver_rating AS VARCHAR)::DOUBLE) AND driver_rating BETWEEN 0 AND 5))
+"""
+
+KEEP_ORDER_SQL = """
+      ingested_at DESC, time_ordered ASC,
+      order_id ASC NULLS FIRST, driver_id ASC NULLS FIRST, driver_age ASC NULLS FIRST,
+      driver_rating ASC NULLS FIRST, restaurant_lat ASC NULLS FIRST,
+      restaurant_lon ASC NULLS FIRST, delivery_lat ASC NULLS FIRST,
+      delivery_lon ASC NULLS FIRST, order_type ASC NULLS FIRST,
+      vehicle_type ASC NULLS FIRST, restaurant_id ASC NULLS FIRST, city ASC NULLS FIRST,
+      order_date ASC NULLS FIRST, time_ordered ASC NULLS FIRST,
+      time_picked ASC NULLS FIRST, time_delivered ASC NULLS FIRST,
+      order_amount ASC NULLS FIRST, ingested_at ASC NULLS FIRST
+"""
+
+
+def enriched_sql(source: str) -> str:
+    """DuckDB statement adding distance, durations and the late flag to the rows of ``source``."""
+    return f"""
 SELECT c.* EXCLUDE (hav, least_a, epoch_s_ordered, epoch_s_picked, epoch_s_delivered),
   2 * 6371.0 * atan2(sqrt(least_a), sqrt(1 - least_a)) AS distance_km,
   (epoch_s_picked - epoch_s_ordered) / 60.0 AS prep_time_min,
@@ -215,7 +242,11 @@ FROM (
       pow(sin(radians(delivery_lat - restaurant_lat) / 2), 2)
         + cos(radians(restaurant_lat)) * cos(radians(delivery_lat))
           * pow(sin(radians(delivery_lon - restaurant_lon) / 2), 2) AS hav
-    FROM ({CLEAN_ORDERS_SQL})
+    FROM ({source})
   )
 ) c
 """
+
+
+# DuckDB statement over ``raw_orders``: curated orders (cleansed plus measures).
+CURATED_ORDERS_SQL = enriched_sql(CLEAN_ORDERS_SQL)

@@ -126,12 +126,15 @@ def upsert_fact(existing: DataFrame | None, incoming: DataFrame, key: str = "ord
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _star_sql(select: str) -> str:
-    """Wrap ``select`` with CTEs ``star`` and the four dimensions, over a view ``raw_orders``."""
+def _star_sql(select: str, curated_sql: str | None = None) -> str:
+    """Wrap ``select`` with CTEs ``curated``, ``star``, the four dimensions and ``fact_order``.
+
+    ``curated_sql`` defaults to the curated orders of the view ``raw_orders``.
+    """
     from courierflow.operators.cleanse import CURATED_ORDERS_SQL
 
     return f"""
-WITH curated AS ({CURATED_ORDERS_SQL}),
+WITH curated AS ({curated_sql or CURATED_ORDERS_SQL}),
 star AS (
   SELECT *, CAST(hour(time_ordered AT TIME ZONE 'UTC') AS INTEGER) AS hour,
          dayname(CAST(time_ordered AT TIME ZONE 'UTC' AS DATE)) AS day_of_week

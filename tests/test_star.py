@@ -136,3 +136,16 @@ def test_incremental_load_matches_run_by_run_job(spark, tmp_path):
     drivers = {r.driver_id: (r.driver_key, r.first_run) for r in closed["dim_driver"].collect()}
     assert drivers == {"D2": (1, dt.date(2024, 1, 2)), "DEL1": (2, dt.date(2024, 1, 2)),
                        "D0": (3, dt.date(2024, 1, 4)), "D3": (4, dt.date(2024, 1, 4))}
+
+
+def test_run_replays_against_duckdb(spark, odd_dir):
+    from courierflow.operators import replay
+    from courierflow.plans import lake
+
+    for fn, sql in [(lake.curated_dynamic_overwrite, replay.REPLAYED_LAKE_SQL),
+                    (warehouse.check_unique_order_id, replay.DUPLICATE_LAKE_KEYS_SQL),
+                    (warehouse.check_not_null_keys, replay.LAKE_NULL_KEYS_SQL),
+                    (warehouse.data_test_suite, replay.LAKE_DATA_TESTS_SQL),
+                    (warehouse.incremental_warehouse_load, replay.INCREMENTAL_FACT_SQL),
+                    (warehouse.driver_dimension_merge, replay.INCREMENTAL_DRIVERS_SQL)]:
+        assert_same_rows(fn(spark, odd_dir), sql, odd_dir)
