@@ -56,7 +56,12 @@ def _none(v):
 
 
 def make_fold(timeout: str = DEFAULT_TIMEOUT):
-    """The stateful function for ``applyInPandasWithState`` with the given idle timeout."""
+    """The stateful function for ``applyInPandasWithState`` with the given idle timeout.
+
+    Each call sees one order's records of one micro-batch.  Rows leave pandas
+    in one conversion and the fold works on plain lists, so per-order cost is
+    not dominated by pandas calls.
+    """
     timeout_ms = _duration_ms(timeout)
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -65,26 +70,31 @@ def make_fold(timeout: str = DEFAULT_TIMEOUT):
             held = dict(zip(STATE_SCHEMA_NAMES, state.get))
             state.remove()
             if held["held"]:
-                yield pd.DataFrame([{
+                yield _frame([{
                     "kind": "evicted", "order_id": order_id, "completion_no": held["completions"],
                     **{a: held[a] for a in PLACED_ATTRS},
                     "time_ordered": held["t_placed"], "time_picked": held["t_picked"],
-                    "time_delivered": held["t_delivered"], "events_held": held["held"]}], columns=_OUT_COLS)
+                    "time_delivered": held["t_delivered"], "events_held": held["held"]}])
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL, kind="stable")
+        records = []
+        for pdf in batches:
+            pos = [pdf.columns.get_loc(c) for c in _INPUT_COLS]
+            records.extend([row[p] for p in pos] for row in pdf.to_numpy(dtype=object).tolist())
+        records.sort(key=lambda r: (r[0], r[1], r[2]))  # arrival order
         if state.exists:
             s = dict(zip(STATE_SCHEMA_NAMES, state.get))
             completions = s.pop("completions")
         else:
             s, completions = dict(_EMPTY), 0
         out = []
-        for r in rows.itertuples(index=False):
-            slot, t = _SLOT[r.status], r.event_time
+        for r in records:
+            status, t = r[3], r[4]
+            slot = _SLOT[status]
             if s[slot] is None or t >= s[slot]:
                 s[slot] = t
-                if r.status == "placed":
-                    for a in PLACED_ATTRS:
-                        s[a] = _none(getattr(r, a))
+                if status == "placed":
+                    for j, a in enumerate(PLACED_ATTRS):
+                        s[a] = _none(r[5 + j])
             s["held"] += 1
             if s["t_placed"] is not None and s["t_picked"] is not None and s["t_delivered"] is not None:
                 completions += 1
@@ -96,11 +106,20 @@ def make_fold(timeout: str = DEFAULT_TIMEOUT):
         state.update(tuple(s[c] for c in STATE_SCHEMA_NAMES[:-1]) + (completions,))
         state.setTimeoutDuration(timeout_ms)
         if out:
-            yield pd.DataFrame(out, columns=_OUT_COLS)
+            yield _frame(out)
 
     return fold
 
 
+_INPUT_COLS = ["broker_time", "topic_partition", "msg_offset", "status", "event_time", *PLACED_ATTRS]
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    # One object block: far cheaper to build per order than one typed column each;
+    # Arrow applies the output schema's types on the way back.
+    return pd.DataFrame([[r[c] for c in _OUT_COLS] for r in rows], columns=_OUT_COLS, dtype=object)
+
+
 STATE_SCHEMA_NAMES = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
 
 
