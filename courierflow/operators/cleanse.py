@@ -67,7 +67,7 @@ def rule_violation() -> Column:
              .when(~rating_ok(), F.lit("rating_out_of_range")))
 
 
-def _preference(columns: list[str]) -> Column:
+def keep_preference(columns: list[str]) -> Column:
     """Struct whose minimum is the record to keep among one order's valid records."""
     return F.struct(
         (-F.unix_micros("ingested_at")).alias("_newest_first"),
@@ -86,7 +86,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     columns = list(raw.columns)
     kept = (valid_records(raw)
             .groupBy("order_id")
-            .agg(F.min(_preference(columns)).alias("_kept")))
+            .agg(F.min(keep_preference(columns)).alias("_kept")))
     return kept.select(*[F.col(f"_kept.{c}").alias(c) for c in columns])
 
 
@@ -108,7 +108,7 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
                       .agg(F.count(F.lit(1)).alias("_copies")))
     kept = (distinct_valid
             .groupBy("order_id")
-            .agg(F.min(_preference(columns)).alias("_kept")))
+            .agg(F.min(keep_preference(columns)).alias("_kept")))
     is_kept = reduce(lambda a, b: a & b,
                      [F.col(c).eqNullSafe(F.col(f"_kept.{c}")) for c in columns])
     duplicates = (distinct_valid.join(kept, "order_id", "left")

@@ -1,4 +1,4 @@
-"""Partner CSV feed: column contract, renaming and lenient typing."""
+"""Partner CSV feed: required columns, renaming and lenient typing."""
 
 from __future__ import annotations
 

@@ -168,3 +168,32 @@ SELECT d.driver_id, t.order_date, CAST(count(*) AS BIGINT) AS orders,
 FROM fact_order f JOIN dim_date t USING (date_key) JOIN dim_driver d USING (driver_key)
 GROUP BY d.driver_id, t.order_date
 """)
+
+
+def late_rate_by_distance_band(fact: DataFrame, dim_driver: DataFrame, band_km: float = 1.0) -> DataFrame:
+    """Orders, late orders, late share and mean delivery time per distance band and courier vehicle.
+
+    Bands are ``floor(distance_km / band_km)``; rows without a distance are left out.  The companion
+    of the distance scatter: it shows where the 45-minute promise starts to break.
+    """
+    band = F.floor(F.col("distance_km") / band_km).cast("bigint")
+    return (fact.filter(F.col("distance_km").isNotNull())
+            .join(dim_driver.select("driver_key", "vehicle_type"), "driver_key")
+            .groupBy(band.alias("distance_band"), "vehicle_type")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(F.col("is_late")).alias("late_orders"),
+                 F.avg("delivery_time_min").alias("avg_delivery_time_min"))
+            .withColumn("late_share", F.col("late_orders") / F.col("orders"))
+            .select("distance_band", "vehicle_type", "orders", "late_orders", "late_share", "avg_delivery_time_min"))
+
+
+LATE_RATE_BY_DISTANCE_BAND_SQL = _sql("""
+SELECT CAST(floor(f.distance_km / 1.0) AS BIGINT) AS distance_band, d.vehicle_type,
+       CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE f.is_late) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE f.is_late) / count(*) AS late_share,
+       avg(f.delivery_time_min) AS avg_delivery_time_min
+FROM fact_order f JOIN dim_driver d USING (driver_key)
+WHERE f.distance_km IS NOT NULL
+GROUP BY 1, 2
+""")

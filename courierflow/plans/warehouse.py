@@ -314,3 +314,9 @@ def courier_daily_load(spark, data_dir):
     """Per courier and day: orders, mean delivery time and late share."""
     t = star_schema(spark, data_dir)
     return reports.courier_daily_load(t["fact_order"], t["dim_driver"], t["dim_date"])
+
+
+def late_rate_by_distance_band(spark, data_dir):
+    """Late share and mean delivery time per 1 km distance band and courier vehicle."""
+    t = star_schema(spark, data_dir)
+    return reports.late_rate_by_distance_band(t["fact_order"], t["dim_driver"])

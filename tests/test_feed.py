@@ -1,4 +1,4 @@
-"""Partner feed contract and lenient typing."""
+"""Partner feed required columns and lenient typing."""
 
 import pytest
 

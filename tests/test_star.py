@@ -30,6 +30,7 @@ def test_reports_against_duckdb(spark, medium_dir):
         (warehouse.top_late_restaurants, reports.TOP_LATE_RESTAURANTS_SQL, True),
         (warehouse.distance_outliers, reports.DISTANCE_OUTLIERS_SQL, False),
         (warehouse.courier_daily_load, reports.COURIER_DAILY_LOAD_SQL, False),
+        (warehouse.late_rate_by_distance_band, reports.LATE_RATE_BY_DISTANCE_BAND_SQL, False),
     ]:
         assert_same_rows(fn(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
