@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ def load_run(spark: SparkSession, run_raw: DataFrame, warehouse: dict[str, DataF
 
 
 def curated_from(raw: DataFrame) -> DataFrame:
+    """Curated rows of one run's raw records."""
     from courierflow.operators.cleanse import curate_orders
 
     return curate_orders(raw)
@@ -131,17 +133,11 @@ def load_runs_incrementally(spark: SparkSession, raw_path: str, warehouse_root:
     warehouse = None
     for run in ingest_runs(raw):
         run_raw = raw.filter((F.col("ingested_at") < F.lit(day_end_utc(run)))
-                             & (F.col("ingested_at") >= F.lit(day_end_utc(run - _one_day()))))
+                             & (F.col("ingested_at") >= F.lit(day_end_utc(run - timedelta(days=1)))))
         warehouse = load_run(spark, run_raw, warehouse, f"{warehouse_root}/run={run.isoformat()}", run)
     return warehouse
 
 
-def _one_day():
-    from datetime import timedelta
-
-    return timedelta(days=1)
-
-
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fact (with natural keys) after loading every ingest run in order.
 
@@ -165,65 +161,79 @@ def driver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- star reports on (data_dir)
 
 def dim_zone(spark, data_dir):
+    """Zone dimension: one member per city of the star orders, keyed in code-point order."""
     return star_schema(spark, data_dir)["dim_zone"]
 
 
 def dim_date(spark, data_dir):
+    """Hourly date dimension: observed (order_date, hour) pairs with weekday names."""
     return star_schema(spark, data_dir)["dim_date"]
 
 
 def dim_driver(spark, data_dir):
+    """Driver dimension: attributes from each courier's lowest order_id."""
     return star_schema(spark, data_dir)["dim_driver"]
 
 
 def dim_restaurant(spark, data_dir):
+    """Restaurant dimension: position and city from each restaurant's lowest order_id."""
     return star_schema(spark, data_dir)["dim_restaurant"]
 
 
 def fact_order(spark, data_dir):
+    """Order fact: surrogate keys and delivery measures per star order."""
     return star_schema(spark, data_dir)["fact_order"]
 
 
 def mart_delivery_summary(spark, data_dir):
+    """Orders, mean delivery time, mean distance and late orders per city and hour."""
     t = star_schema(spark, data_dir)
     return reports.mart_delivery_summary(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
 def mart_distance_vs_time(spark, data_dir):
+    """Distance, delivery time and late flag of every fact row."""
     return reports.mart_distance_vs_time(star_schema(spark, data_dir)["fact_order"])
 
 
 def orders_by_hour_city(spark, data_dir):
+    """Order counts by hour of day and zone city, sorted."""
     t = star_schema(spark, data_dir)
     return reports.orders_by_hour_city(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
 def daily_delivery_time(spark, data_dir):
+    """Mean delivery time (one decimal) and orders per day and zone city, sorted."""
     t = star_schema(spark, data_dir)
     return reports.daily_delivery_time(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
 def top_late_restaurants(spark, data_dir):
+    """The ten restaurants with the most late orders, with totals and late rate."""
     t = star_schema(spark, data_dir)
     return reports.top_late_restaurants(t["fact_order"], t["dim_restaurant"])
 
 
 def delivery_time_percentiles(spark, data_dir):
+    """Approximate median and 90th percentile delivery time per zone city."""
     t = star_schema(spark, data_dir)
     return reports.delivery_time_percentiles(t["fact_order"], t["dim_zone"])
 
 
 def distance_outliers(spark, data_dir):
+    """One-row profile of implausible distances before the model's 20 km filter."""
     t = star_schema(spark, data_dir)
     return reports.distance_outliers(t["fact_order"], t["dim_restaurant"])
 
 
 def check_fk_relationships(spark, data_dir):
+    """Fact foreign keys without a dimension member (empty when consistent)."""
     t = star_schema(spark, data_dir)
     return quality.orphan_foreign_keys(t["fact_order"], t)
 
 
 def check_load_constraints(spark, data_dir):
+    """The eight load constraints checked on curated orders."""
     return quality.load_constraint_violations(curated_orders(spark, data_dir))
 
 
@@ -248,15 +258,18 @@ def _replayed_lake(spark, data_dir):
 
 
 def check_unique_order_id(spark, data_dir):
+    """Order ids stored more than once in the replayed curated lake."""
     return quality.duplicate_keys(_replayed_lake(spark, data_dir))
 
 
 def check_not_null_keys(spark, data_dir):
+    """Null order ids and foreign keys in the fact loaded from the replayed lake."""
     fact, _ = lake_fact(_replayed_lake(spark, data_dir))
     return quality.null_key_counts(fact)
 
 
 def data_test_suite(spark, data_dir):
+    """The ten data tests on the fact loaded from the replayed lake."""
     fact, dims = lake_fact(_replayed_lake(spark, data_dir))
     return quality.data_test_results(fact, dims)
 
