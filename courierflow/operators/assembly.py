@@ -130,3 +130,115 @@ def reconcile_with_lake(completions: DataFrame, curated: DataFrame) -> DataFrame
         F.round(F.col("s_delivery_time_min") - F.col("delivery_time_min"), 6).alias("delivery_diff_min"),
         (F.col("s_is_late") == F.col("is_late")).alias("late_matches"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements over ``order_events``
+
+def _fold_sql(select: str) -> str:
+    """Recursive statement of the fold: one step per record of an order, in arrival order."""
+    from courierflow.operators.events import DECODE_EVENTS_SQL
+
+    attrs = ", ".join(PLACED_ATTRS)
+    keep = ",\n      ".join(
+        f"CASE WHEN emit THEN NULL ELSE {a} END AS {a}" for a in PLACED_ATTRS)
+    take = ",\n        ".join(f"CASE WHEN take_p THEN e_{a} ELSE f_{a} END AS {a}" for a in PLACED_ATTRS)
+    e_attrs = ", ".join(f"e.{a} AS e_{a}" for a in PLACED_ATTRS)
+    f_attrs = ", ".join(f"f.{a} AS f_{a}" for a in PLACED_ATTRS)
+    null_attrs = ", ".join(
+        f"CAST(NULL AS {'DOUBLE' if a.endswith(('_lat', '_lon')) else 'VARCHAR'}) AS {a}" for a in PLACED_ATTRS)
+    return f"""
+WITH RECURSIVE ev AS (
+  SELECT order_id, status, event_time, {attrs},
+         row_number() OVER (PARTITION BY order_id ORDER BY broker_time, topic_partition, msg_offset) AS rn
+  FROM ({DECODE_EVENTS_SQL})
+  WHERE order_id IS NOT NULL AND event_time IS NOT NULL AND status IN ('placed', 'picked', 'delivered')
+),
+fold AS (
+  SELECT order_id, CAST(0 AS BIGINT) AS rn, {null_attrs},
+         CAST(NULL AS TIMESTAMP) AS t_placed, CAST(NULL AS TIMESTAMP) AS t_picked,
+         CAST(NULL AS TIMESTAMP) AS t_delivered, CAST(0 AS BIGINT) AS held, FALSE AS emitted,
+         {", ".join(f"CAST(NULL AS {'DOUBLE' if a.endswith(('_lat', '_lon')) else 'VARCHAR'}) AS c_{a}" for a in PLACED_ATTRS)},
+         CAST(NULL AS TIMESTAMP) AS c_ordered, CAST(NULL AS TIMESTAMP) AS c_picked, CAST(NULL AS TIMESTAMP) AS c_delivered
+  FROM (SELECT DISTINCT order_id FROM ev)
+  UNION ALL
+  SELECT order_id, rn,
+      {keep},
+      CASE WHEN emit THEN NULL ELSE tp END, CASE WHEN emit THEN NULL ELSE tk END,
+      CASE WHEN emit THEN NULL ELSE td END,
+      CASE WHEN emit THEN 0 ELSE held + 1 END, emit,
+      {", ".join(f"CASE WHEN emit THEN {a} END" for a in PLACED_ATTRS)},
+      CASE WHEN emit THEN tp END, CASE WHEN emit THEN tk END, CASE WHEN emit THEN td END
+  FROM (
+    SELECT *, tp IS NOT NULL AND tk IS NOT NULL AND td IS NOT NULL AS emit FROM (
+      SELECT order_id, rn, held,
+        {take},
+        CASE WHEN take_p THEN e_t ELSE f_tp END AS tp,
+        CASE WHEN status = 'picked' AND (f_tk IS NULL OR e_t >= f_tk) THEN e_t ELSE f_tk END AS tk,
+        CASE WHEN status = 'delivered' AND (f_td IS NULL OR e_t >= f_td) THEN e_t ELSE f_td END AS td
+      FROM (
+        SELECT f.order_id, e.rn, f.held, e.status, e.event_time AS e_t, {e_attrs}, {f_attrs},
+               f.t_placed AS f_tp, f.t_picked AS f_tk, f.t_delivered AS f_td,
+               e.status = 'placed' AND (f.t_placed IS NULL OR e.event_time >= f.t_placed) AS take_p
+        FROM fold f JOIN ev e ON e.order_id = f.order_id AND e.rn = f.rn + 1
+      )
+    )
+  )
+),
+completions AS (
+  SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY rn) AS INTEGER) AS completion_no,
+         {", ".join(f"c_{a} AS {a}" for a in PLACED_ATTRS)},
+         c_ordered AS time_ordered, c_picked AS time_picked, c_delivered AS time_delivered
+  FROM fold WHERE emitted
+),
+final_state AS (
+  SELECT * FROM fold WHERE (order_id, rn) IN (SELECT (order_id, max(rn)) FROM fold GROUP BY order_id)
+)
+{select}
+"""
+
+
+def _metrics_sql() -> str:
+    from courierflow.operators.cleanse import enriched_sql
+
+    return enriched_sql("SELECT * FROM completions").replace("FROM (SELECT * FROM completions)", "FROM completions")
+
+
+COMPLETED_ORDERS_SQL = _fold_sql(_metrics_sql())
+
+OPEN_ORDERS_SQL = _fold_sql("""
+SELECT order_id, t_placed IS NOT NULL AS has_placed, t_picked IS NOT NULL AS has_picked,
+       t_delivered IS NOT NULL AS has_delivered, greatest(t_placed, t_picked, t_delivered) AS last_event_time,
+       held AS events_held
+FROM final_state WHERE held > 0
+""")
+
+# Completed orders with order_date, as the streaming job writes them to the lake.
+LAKE_COMPLETIONS_SQL = _fold_sql(
+    f"SELECT *, CAST(time_ordered AS DATE) AS order_date FROM ({_metrics_sql()})")
+
+
+def _reconciliation_sql() -> str:
+    from courierflow.operators.cleanse import CURATED_ORDERS_SQL
+
+    return _fold_sql(f"""
+SELECT s.order_id,
+       round(s.distance_km - b.distance_km, 6) AS distance_diff_km,
+       round(s.prep_time_min - b.prep_time_min, 6) AS prep_diff_min,
+       round(s.delivery_time_min - b.delivery_time_min, 6) AS delivery_diff_min,
+       s.is_late = b.is_late AS late_matches
+FROM ({_metrics_sql()}) s JOIN ({CURATED_ORDERS_SQL}) b ON s.order_id = b.order_id
+WHERE s.completion_no = 1
+""")
+
+
+# First completion per order against the curated lake.
+RECONCILIATION_SQL = _reconciliation_sql()
+
+# Completions per UTC hour of delivery and city.
+HOURLY_COMPLETIONS_SQL = _fold_sql(f"""
+SELECT date_trunc('hour', time_delivered) AS window_start, city,
+       CAST(count(*) AS BIGINT) AS completed_orders,
+       CAST(count(*) FILTER (WHERE is_late) AS BIGINT) AS late_orders,
+       avg(delivery_time_min) AS avg_delivery_time_min
+FROM ({_metrics_sql()}) GROUP BY 1, 2
+""")

@@ -139,3 +139,12 @@ def test_topic_queries_against_duckdb(spark, folder, request):
                     (jobs.order_status_sequences, events.ORDER_STATUS_SEQUENCES_SQL),
                     (jobs.event_audit, events.EVENT_AUDIT_SQL)]:
         assert_same_rows(fn(spark, d), sql, d)
+
+
+def test_fold_against_recursive_sql(spark, odd_dir):
+    from courierflow.plans import events as jobs
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(jobs.order_assembly_backfill(spark, odd_dir), assembly.COMPLETED_ORDERS_SQL, odd_dir)
+    assert_same_rows(jobs.open_orders_at_end(spark, odd_dir), assembly.OPEN_ORDERS_SQL, odd_dir)
+    assert_same_rows(jobs.stream_batch_reconciliation(spark, odd_dir), assembly.RECONCILIATION_SQL, odd_dir)
