@@ -197,3 +197,20 @@ FROM fact_order f JOIN dim_driver d USING (driver_key)
 WHERE f.distance_km IS NOT NULL
 GROUP BY 1, 2
 """)
+
+# DuckDB statement over ``raw_orders``: the exact values at ranks ceil(0.5 n) and ceil(0.9 n) per city.
+# The Spark sketch (accuracy 10000) returns exactly these while a city has fewer than 10,000 values;
+# beyond that it may sit within 1/10000 of n ranks of them.
+DELIVERY_TIME_PERCENTILES_SQL = _sql("""
+SELECT city, CAST(max(n) AS BIGINT) AS order_count,
+       max(v) FILTER (WHERE rn = CAST(ceil(0.5 * n) AS BIGINT)) AS p50_delivery_time_min,
+       max(v) FILTER (WHERE rn = CAST(ceil(0.9 * n) AS BIGINT)) AS p90_delivery_time_min
+FROM (
+  SELECT z.city, f.delivery_time_min AS v,
+         row_number() OVER (PARTITION BY z.city ORDER BY f.delivery_time_min) AS rn,
+         count(*) OVER (PARTITION BY z.city) AS n
+  FROM fact_order f JOIN dim_zone z USING (zone_key)
+  WHERE f.delivery_time_min IS NOT NULL
+)
+GROUP BY city
+""")

@@ -31,6 +31,7 @@ def test_reports_against_duckdb(spark, medium_dir):
         (warehouse.distance_outliers, reports.DISTANCE_OUTLIERS_SQL, False),
         (warehouse.courier_daily_load, reports.COURIER_DAILY_LOAD_SQL, False),
         (warehouse.late_rate_by_distance_band, reports.LATE_RATE_BY_DISTANCE_BAND_SQL, False),
+        (warehouse.delivery_time_percentiles, reports.DELIVERY_TIME_PERCENTILES_SQL, False),
     ]:
         assert_same_rows(fn(spark, medium_dir), sql, medium_dir, ordered=ordered)
 
