@@ -183,3 +183,33 @@ SELECT
      FROM (SELECT * FROM ({_SEQUENCES_SQL}) WHERE wrong_order ORDER BY fb, fp, fo LIMIT 5)) AS wrong_order_sample
 FROM ({_SEQUENCES_SQL})
 """
+
+
+def _replay_events_sql() -> str:
+    from courierflow.operators.cleanse import CURATED_ORDERS_SQL
+
+    fields = ", ".join(f"'{k}': {k}" for k in EVENT_KEYS if k not in ("status", "timestamp"))
+    return f"""
+WITH c AS (
+  SELECT *, CAST(floor(epoch_us(time_ordered) / 1000000) AS BIGINT) AS so,
+         CAST(floor(epoch_us(time_picked) / 1000000) AS BIGINT) AS sp,
+         CAST(floor(epoch_us(time_delivered) / 1000000) AS BIGINT) AS sd
+  FROM ({CURATED_ORDERS_SQL})
+),
+ev AS (
+  SELECT *, make_timestamp(secs * 1000000) AS event_time FROM (
+    SELECT *, 'placed' AS status, so AS secs FROM c
+    UNION ALL SELECT *, 'cooking', so + CAST(floor((sp - so) / 2) AS BIGINT) FROM c
+    UNION ALL SELECT *, 'picked', sp FROM c
+    UNION ALL SELECT *, 'delivered', sd FROM c)
+)
+SELECT order_id, status, event_time,
+       CAST(to_json({{'order_id': order_id, 'status': status,
+                      'timestamp': strftime(event_time, '%Y-%m-%dT%H:%M:%S'),
+                      {fields.replace("'order_id': order_id, ", "")}}}) AS VARCHAR) AS payload
+FROM ev
+"""
+
+
+# DuckDB statement over ``raw_orders``: four status events per curated order with their JSON payloads.
+REPLAY_EVENTS_SQL = _replay_events_sql()

@@ -137,7 +137,8 @@ def test_topic_queries_against_duckdb(spark, folder, request):
     for fn, sql in [(jobs.decode_events, events.DECODE_EVENTS_SQL),
                     (jobs.event_format_errors, events.EVENT_FORMAT_ERRORS_SQL),
                     (jobs.order_status_sequences, events.ORDER_STATUS_SEQUENCES_SQL),
-                    (jobs.event_audit, events.EVENT_AUDIT_SQL)]:
+                    (jobs.event_audit, events.EVENT_AUDIT_SQL),
+                    (jobs.event_replay_export, events.REPLAY_EVENTS_SQL)]:
         assert_same_rows(fn(spark, d), sql, d)
 
 
