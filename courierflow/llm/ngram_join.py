@@ -36,6 +36,7 @@ _LEVEL_BITS = 6
 _COUNTED_SHINGLES = 6_000_000
 _LOCALLY_FREQUENT = 4
 _ENTRY = ["size", "shared", "place"]
+_SIGNATURE = [f"bits{i}" for i in range(8)]
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +55,17 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - sizes]
 
 
+def _signatures(keys: np.ndarray, texts: int) -> np.ndarray:
+    """512 bits per text, as 64-bit numbers: whether an odd number of its shingles falls on each bit."""
+    bit = (keys & np.uint64(511)) + ((keys >> np.uint64(_TOKEN_BITS)) << np.uint64(9))
+    odd = np.bincount(bit.astype(np.int64), minlength=texts * 512).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(texts, 8)
+
+
 def _profile(n: int):
-    """Rows ``(id, size, high, low)`` per document and ``(shingle, df)`` per locally frequent shingle."""
+    """Rows ``(id, size, high, low, bits0, ...)`` per document and ``(shingle, df)`` per locally frequent shingle."""
+    names = ["id", "size", "high", "low", *_SIGNATURE, "shingle", "df"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         held: list[np.ndarray] = []
@@ -67,8 +77,7 @@ def _profile(n: int):
             often = counts >= _LOCALLY_FREQUENT
             tokens, counts = tokens[edges[:-1][often]].astype(np.int64), counts[often]
             none = pa.nulls(len(tokens), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, none, pa.array(tokens), pa.array(counts)],
-                                              names=["id", "size", "high", "low", "shingle", "df"])
+            return pa.RecordBatch.from_arrays([none] * (len(names) - 2) + [pa.array(tokens), pa.array(counts)], names=names)
 
         for batch in batches:
             for begin, end in blocks(batch.column("text")):
@@ -79,8 +88,8 @@ def _profile(n: int):
                 none = pa.nulls(len(sizes), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id")[begin:end], pa.array(sizes), pa.array(high.view(np.int64)),
-                     pa.array(low.view(np.int64)), none, none],
-                    names=["id", "size", "high", "low", "shingle", "df"])
+                     pa.array(low.view(np.int64)), *map(pa.array, _signatures(keys, len(sizes)).T.copy()), none, none],
+                    names=names)
                 # Copies of one text would make all its shingles look frequent: count it once.
                 fresh = np.zeros(len(sizes), bool)
                 for row, value in enumerate(high.tolist()):
@@ -206,6 +215,15 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _between_groups(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of shingles that documents of several groups share, with their groups brought up to date."""
+    index = (index.join(groups, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")).checkpoint())
+    mixed = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle"))
+    return index.join(mixed, "shingle", "left_semi").checkpoint()
+
+
 def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more of their word shingles.
 
@@ -220,8 +238,8 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
     ship_package(spark)
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    profile = docs.mapInArrow(
-        _profile(n), "id bigint, size bigint, high bigint, low bigint, shingle bigint, df bigint").checkpoint()
+    profile = docs.mapInArrow(_profile(n), ", ".join(
+        f"{c} bigint" for c in ("id", "size", "high", "low", *_SIGNATURE, "shingle", "df"))).checkpoint()
 
     documents = profile.where("size is not null").select("id", "size", "high", "low")
     same_set = (documents.where("size > 0").groupBy("high", "low", "size").agg(F.min("id").alias("first_id")))
@@ -233,31 +251,36 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
     index = (docs.where("id is not null")
              .mapInArrow(_prefixes(n, percent, frequent), "shingle bigint, id bigint, size int, shared int, place int"))
     group = Window.partitionBy("shingle")
-    head = F.min(F.struct("id", *_ENTRY)).over(group)
-    index = (index.withColumn("head", head).withColumn("tail", F.max("id").over(group))
-             .where("head.id <> tail").drop("tail")
-             .join(same_set.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").checkpoint())
+    index = (index.withColumn("others", F.min("id").over(group) < F.max("id").over(group)).where("others").drop("others")
+             .join(same_set.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
+             .checkpoint())
 
     # First each document against the first one of each of its lists: near copies of one text
     # fall together here, so that their lists never have to be paired in full.
-    with_first = (index.where("id <> head.id")
-                  .select(F.col("head.id").alias("a"), *(F.col(f"head.{c}").alias(f"a_{c}") for c in _ENTRY),
+    with_first = (index.withColumn("first", F.min(F.struct("id", *_ENTRY)).over(group)).where("id <> first.id")
+                  .select(F.col("first.id").alias("a"), *(F.col(f"first.{c}").alias(f"a_{c}") for c in _ENTRY),
                           F.col("id").alias("b"), *(F.col(c).alias(f"b_{c}") for c in _ENTRY)))
-    near_first = _verified(_candidates(with_first.where(_possible(percent)), percent), docs, n, percent)
-    groups = linked_groups(near_first).checkpoint()
-
-    # Then every pair of a list whose documents are still in different groups.
-    index = (index.drop("head").join(groups, "id", "left")
-             .withColumn("component", F.coalesce("component", "id")))
-    mixed = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("shingle"))
-    index = index.join(mixed, "shingle", "left_semi").checkpoint()
-    larger, smaller = (index.select("shingle", F.col("id").alias(side), F.col("component").alias(f"{side}_component"),
-                                    *(F.col(c).alias(f"{side}_{c}") for c in _ENTRY)) for side in ("a", "b"))
+    links = _verified(_candidates(with_first.where(_possible(percent)), percent), docs, n, percent)
+
+    # Then every pair of a list whose documents are still in different groups.  A document's other
+    # prefix shingles have no partner in another group, so of what comes before an entry only the
+    # entries left here can be shared.
+    earlier = F.row_number().over(Window.partitionBy("id").orderBy("place")) - 1
+    index = (_between_groups(index, linked_groups(links)).withColumn("before", earlier)
+             .where(F.col("before") + F.col("size") - F.col("place") >= F.col("size") * percent / 100))
+    index = index.join(profile.where("size is not null").select("id", *_SIGNATURE), "id").checkpoint()
+    larger, smaller = (index.select("shingle", F.col("id").alias(side), *(
+        F.col(c).alias(f"{side}_{c}") for c in ("component", "before", *_ENTRY, *_SIGNATURE))) for side in ("a", "b"))
+    sizes = F.col("a_size") + F.col("b_size")
+    most = (F.least("a_before", "b_before")
+            + F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place")))
+    # Sets whose signatures differ in d bits differ in d shingles at least.
+    differ = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _SIGNATURE), F.lit(0))
     across = (larger.join(smaller.where(_short("b", percent)), "shingle")
               .where("a_component <> b_component and (a_size > b_size or a_size = b_size and a > b)")
-              .where(_possible(percent)))
-    links = near_first.union(_verified(_candidates(across, percent), docs, n, percent))
+              .where(_possible(percent) & (most * (100 + percent) >= sizes * percent)
+                     & ((sizes - differ) * (100 + percent) >= 2 * sizes * percent)))
+    links = links.union(_verified(_candidates(across, percent), docs, n, percent))
 
     found = linked_groups(links)
     placed = (same_set.join(found, same_set.first_id == found.id, "left")
