@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,9 @@ from courierflow.session import ship_package
 
 #: How the texts are split; goes with the vocabulary files for byte-level BPE.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 250_000
 _MASK = (1 << 64) - 1
+_PACKED = [struct.Struct(f"={n}i") for n in range(41)]
 
 
 class PerfectHash:
@@ -75,7 +76,7 @@ class PerfectHash:
 
 
 class Encoder(dict):
-    """Token ids by pre-token, worked out when first asked for."""
+    """Token ids by pre-token, packed as 32-bit numbers and worked out when first asked for."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -84,7 +85,9 @@ class Encoder(dict):
         self.ids = [0] * len(ranks)
         for token, number in ranks.items():
             self.tokens[self.slots(token)], self.ids[self.slots(token)] = token, number
-        self.bytes = {number: token for token, number in ranks.items()}
+        self.bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.bytes[number] = token
         self.single = [ranks[bytes([b])] for b in range(256)]
         self.pairs: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 1)]
         for t, number in ranks.items():
@@ -93,13 +96,14 @@ class Encoder(dict):
                     self.pairs[ranks[t[:k]]][ranks[t[k:]]] = number
         self.split = regex.compile(SPLIT).findall
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         slot = self.slots(data)
         ids = [self.ids[slot]] if self.tokens[slot] == data else self.merge(data)
+        packed = np.array(ids, np.int32).tobytes() if len(ids) > 40 else _PACKED[len(ids)].pack(*ids)
         if len(piece) < 100:
-            self[piece] = ids
-        return ids
+            self[piece] = packed
+        return packed
 
     def merge(self, data: bytes) -> list[int]:
         """Merge the bytes, always the leftmost of the pairs with the lowest rank.
@@ -130,15 +134,15 @@ class Encoder(dict):
                 heappush(heap, row[token] << 32 | h)
         return [t for t in ids if t >= 0]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; special tokens' names in it are ordinary text."""
         if len(self) > KNOWN_PIECES:
             self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.bytes.__getitem__, ids))
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
 
 def read_ranks(content: str) -> dict[bytes, int]:
@@ -185,9 +189,10 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             for begin, end in blocks(batch.column("text")):
                 part = batch.slice(begin, end - begin)
-                tokens = [encoder.encode(t) if t else [] for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(tokens, pa.list_(pa.int32()))],
-                                                 names=[*kept, "tokens"])
+                tokens = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*kept, "tokens"])
 
     return docs.mapInArrow(run, schema)
 
@@ -201,10 +206,9 @@ def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for begin in range(0, len(batch), 1000):
-                part = batch.slice(begin, 1000)
-                column = pc.fill_null(part.column("tokens"), pa.scalar([], part.column("tokens").type))
-                decoded = [encoder.decode(ids.values.to_pylist()) for ids in column]
+            for begin in range(0, len(batch), 500):
+                part = batch.slice(begin, 500)
+                decoded = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in part.column("tokens")]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(decoded, pa.binary())],
                                                  names=part.schema.names)
 

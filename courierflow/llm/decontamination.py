@@ -59,14 +59,15 @@ class Scanner:
                 whole = np.isin(at, words.first[:-1][words.counts == length])
                 hashes.setdefault(length, []).append(found[whole])
         self.hashes = {k: np.unique(np.concatenate(v)) for k, v in hashes.items() if k}
+        self.filters = {}
+        for length, known in self.hashes.items():
+            self.filters[length] = np.zeros(1 << _FILTER_BITS, bool)
+            self.filters[length][known >> np.uint64(64 - _FILTER_BITS)] = True
 
     def _maybe(self, length: int, found: np.ndarray) -> np.ndarray:
         """Positions in ``found`` of the hashes that belong to a window."""
-        known = self.hashes[length]
-        bits = np.zeros(1 << _FILTER_BITS, bool)
-        bits[known >> np.uint64(64 - _FILTER_BITS)] = True
-        near = np.flatnonzero(bits[found >> np.uint64(64 - _FILTER_BITS)])
-        return near[np.isin(found[near], known)]
+        near = np.flatnonzero(self.filters[length][found >> np.uint64(64 - _FILTER_BITS)])
+        return near[np.isin(found[near], self.hashes[length])]
 
     def scan(self, texts: pa.Array) -> tuple[Words, np.ndarray, list[set[str]]]:
         """The words of the texts, which of them are hit, and the items found in each text."""

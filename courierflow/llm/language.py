@@ -85,6 +85,10 @@ class LanguageModel:
         return total / np.maximum(count, 1)[:, None]
 
 
+def _scaled(present: np.ndarray) -> np.ndarray:
+    return present.astype(np.float32) / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1)).astype(np.float32)
+
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, landmarks: int = LANDMARKS,
                   ridge: float = RIDGE) -> LanguageModel:
     """Fit a model on about ``per_language`` texts of each ``lang`` in ``labelled(doc_id, text, lang)``.
@@ -105,17 +109,16 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, l
     sample = sample.sort_values(["doc_id", "text"], kind="stable")
     texts = pa.array(sample["text"], pa.string())
     rows = [(owner, present) for begin, end in blocks(texts) for owner, present in
-            ((o + begin, p) for o, p in pieces(texts[begin:end]))]
+            ((o + begin, p.astype(bool)) for o, p in pieces(texts[begin:end]))]
     if not rows:
         return LanguageModel([], np.zeros((_COLUMNS, 0), np.float32))
     owner = np.concatenate([o for o, _ in rows])
     wanted = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()[owner]
     chosen = np.random.default_rng(0).permutation(len(owner))
     marks = np.sort(chosen[:landmarks])
-    scaled = lambda p: p / np.sqrt(np.maximum(p.sum(1, keepdims=True), 1))
     ends = np.cumsum([0, *(len(o) for o, _ in rows)])
-    base = np.concatenate([scaled(p[marks[(marks >= a) & (marks < a + len(p))] - a]) for a, (_, p) in zip(ends, rows)])
-    kernel = np.concatenate([scaled(p) @ base.T for _, p in rows]).astype(np.float64)
+    base = np.concatenate([_scaled(p[marks[(marks >= a) & (marks < a + len(p))] - a]) for a, (_, p) in zip(ends, rows)])
+    kernel = np.concatenate([_scaled(p) @ base.T for _, p in rows]).astype(np.float64)
     values, vectors = np.linalg.eigh((base @ base.T).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6))
     features = kernel @ root
