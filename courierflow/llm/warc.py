@@ -139,7 +139,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
                           "payload_bytes", "block", "payload")
         return F.min(F.when(F.col("record_type").isin(*types), fields))
 
-    lines = F.split(F.rtrim(F.col("metadata.block").cast("string")), "\r\n")
+    lines = F.filter(F.split(F.col("metadata.block").cast("string"), "\r\n"), lambda line: line != "")
     fields = F.transform(lines, lambda line: F.struct(
         F.lower(F.substring_index(line, ": ", 1)).alias("key"),
         F.when(F.instr(line, ": ") > 0, F.substring(line, F.instr(line, ": ") + 2, F.length(line))).alias("value")))
