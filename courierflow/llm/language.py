@@ -42,6 +42,8 @@ def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     next text, so a text's rows depend on nothing else.
     """
     content, offsets = text_bytes(pc.utf8_lower(texts))
+    if not len(content):
+        return
     letters = _SPACED[content]
     grams = []
     for n in range(1, 4):
@@ -50,7 +52,8 @@ def pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             code[:len(letters) - k] = code[:len(letters) - k] * np.uint32(257) + letters[k:]
         column = (code * np.uint32(2654435761) >> np.uint32(19)).astype(np.int64)
         for k in range(1, n):
-            column[np.maximum(offsets[1:] - k, 0)] = 0
+            last = offsets[1:] - k
+            column[last[last >= offsets[:-1]]] = 0
         grams.append(column)
     counts = -(-np.diff(offsets) // PIECE_BYTES)
     owner = np.repeat(np.arange(len(counts)), counts)

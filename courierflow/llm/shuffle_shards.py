@@ -46,6 +46,8 @@ def longest_walk(spark: SparkSession, rows: int, seed: int) -> int:
     A walk only passes numbers outside the range, of which there are fewer than
     the square root of ``rows``; they are walked here until all are back.
     """
+    if not rows:
+        return 0
     left, right = _sides(rows)
     outside, steps = spark.range(rows, left * right).select(F.col("id").alias("number")), 0
     while outside.count():
