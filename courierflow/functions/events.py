@@ -17,8 +17,14 @@ def payload_text(col: str = "payload") -> Column:
 
 
 def payload_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is null, not JSON, or not an object."""
-    return F.json_object_keys(text)
+    """Top-level keys of a JSON object; null when the text is null, not JSON, or not one object alone.
+
+    The parser stops at the end of the first object.  Inside an array and inside an
+    object the text must be the only value, which rules out anything behind it.
+    """
+    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1))
+    return F.when(alone, F.json_object_keys(text))
 
 
 def decoded_fields(text: Column) -> Column:

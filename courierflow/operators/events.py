@@ -66,12 +66,40 @@ def status_sequences(topic: DataFrame) -> DataFrame:
     )
 
 
+def sequence_flags(topic: DataFrame) -> DataFrame:
+    """Per order (null ids form one group): complete, wrong order and first arrival, as in ``status_sequences``.
+
+    How often each status came, and when first, decides both.  These merge before
+    the shuffle, so very many records without an order id are no burden to one task.
+    """
+    arrival = F.struct(*ARRIVAL)
+    flags = valid_events(topic).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ARRIVAL, "status")).alias("first_arrival"),
+        *[F.count_if(F.col("status") == s).alias(f"_count_{s}") for s in STATUS_SEQUENCE],
+        *[F.min(F.when(F.col("status") == s, arrival)).alias(f"_first_{s}") for s in STATUS_SEQUENCE])
+
+    def starts_with(length: int):
+        """Whether the records are exactly the first ``length`` statuses, once each and in order."""
+        found = F.col("_n") == length
+        for i, status in enumerate(STATUS_SEQUENCE[:length]):
+            found &= F.col(f"_count_{status}") == 1
+            if i:
+                found &= F.col(f"_first_{STATUS_SEQUENCE[i - 1]}") < F.col(f"_first_{status}")
+        return F.coalesce(found, F.lit(False))
+
+    in_order = F.lit(False)
+    for length in range(1, len(STATUS_SEQUENCE) + 1):
+        in_order |= starts_with(length)
+    return flags.select("order_id", starts_with(len(STATUS_SEQUENCE)).alias("is_complete"),
+                        (~in_order).alias("wrong_order"), "first_arrival")
+
+
 def event_audit(topic: DataFrame, sample_size: int = 5) -> DataFrame:
     """One-row audit: messages, format errors, orders, complete, incomplete, wrong order, sample."""
     checked = with_format_check(topic)
     messages = checked.agg(F.count(F.lit(1)).alias("total_messages"),
                            F.count_if(F.col("error").isNotNull()).alias("format_errors"))
-    seq = status_sequences(topic)
+    seq = sequence_flags(topic)
     orders = seq.agg(F.count(F.lit(1)).alias("distinct_orders"),
                      F.count_if("is_complete").alias("complete_orders"),
                      F.count_if("wrong_order").alias("wrong_order_orders"))

@@ -8,13 +8,15 @@ Surrogate keys are dense, numbered in ascending natural-key order.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions.timing import utc_date, utc_hour, weekday_name
 from courierflow.operators.keys import assign_dense_keys
 from courierflow.schemas import FACT_COLUMNS
+from courierflow.session import checkpoint_root
 
 DIMENSIONS = {
     # name: (surrogate key, natural key columns, attribute columns)
@@ -59,7 +61,7 @@ def build_dimensions(star: DataFrame) -> dict[str, DataFrame]:
 
 
 def lookup_keys(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Attach the four surrogate keys to orders by natural key (null when there is no member).
+    """Attach the surrogate keys of ``dims`` to orders by natural key (null when there is no member).
 
     Plain equi-joins: adaptive execution turns a join with a small measured
     dimension into a broadcast and splits skewed keys (a hot restaurant) of a
@@ -67,29 +69,34 @@ def lookup_keys(orders: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     out = orders
     for name, (key, natural, _) in DIMENSIONS.items():
-        out = out.join(dims[name].select(key, *natural), natural, "left")
+        if name in dims:
+            out = out.join(dims[name].select(key, *natural), natural, "left")
     return out
 
 
 def build_fact(star: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """fact_order: one row per star order with its keys; NaN measures become null."""
+    """fact_order: one row per star order with its keys in ``dims``; NaN measures become null."""
     keyed = lookup_keys(star, dims)
+    keys = [DIMENSIONS[name][0] for name in dims]
     return keyed.select(
-        "order_id", "restaurant_key", "driver_key", "zone_key", "date_key",
+        "order_id", *keys,
         *[F.nanvl(F.col(m), F.lit(None).cast("double")).alias(m) for m in FACT_MEASURES],
         "is_late",
-    ).select(*FACT_COLUMNS)
+    ).select(*(c for c in FACT_COLUMNS if c in keys or not c.endswith("_key")))
 
 
-def build_star(curated: DataFrame) -> dict[str, DataFrame]:
-    """All five star tables from curated orders.
+def build_star(curated: DataFrame, dimensions: Iterable[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
+    """The named dimensions, and the order fact with their keys, from curated orders.
 
-    The star orders feed four dimension aggregates and the fact join, so they
-    are persisted (memory, spilling to disk) and computed once; a lost block
-    is recomputed from the deterministic lineage.
+    With dimensions to build, the star orders are computed once, into the shared
+    checkpoint folder: they survive lost executors, and each call reads its input anew.
     """
-    star = star_orders(curated).persist(StorageLevel.MEMORY_AND_DISK)
-    dims = build_dimensions(star)
+    star = star_orders(curated)
+    dimensions = list(dimensions)
+    if dimensions:
+        checkpoint_root(curated.sparkSession)
+        star = star.checkpoint()
+    dims = {name: build_dimension(star, name) for name in dimensions}
     return {**dims, "fact_order": build_fact(star, dims)}
 
 

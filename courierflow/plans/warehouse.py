@@ -11,70 +11,84 @@ from pyspark.sql import functions as F
 
 from courierflow.functions.timing import utc_date, utc_hour
 from courierflow.operators import quality, reports, star
+from courierflow.operators.cleanse import enrich_orders
 from courierflow.plans.lake import curated_orders, day_end_utc, ingest_runs, run_lake_job
+from courierflow.schemas import RAW_ORDERS_SCHEMA
 from courierflow.session import job_dir, table_path
 from courierflow.sources import lake
 
 log = logging.getLogger(__name__)
 
 STAR_TABLES = ["dim_restaurant", "dim_driver", "dim_zone", "dim_date", "fact_order"]
+PUBLISHED_TABLES = [*STAR_TABLES, "stg_orders", "mart_delivery_summary", "mart_distance_vs_time"]
 
 
-def star_schema(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five star tables built from the raw zone (the state warehouse_refresh publishes)."""
-    return star.build_star(curated_orders(spark, data_dir))
+def star_schema(spark: SparkSession, data_dir: str, *dimensions: str) -> dict[str, DataFrame]:
+    """The named dimensions and the fact with their keys, built from the raw zone."""
+    return star.build_star(curated_orders(spark, data_dir), dimensions)
 
 
 # ---------------------------------------------------------------- full refresh job
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], warehouse_root: str) -> str:
-    """Write a new snapshot of the tables, then point ``CURRENT`` at it.
+def publish(spark: SparkSession, snapshot: str, warehouse_root: str) -> None:
+    """Make a finished snapshot folder the published one.
 
-    Readers follow the pointer, so a failed run leaves the published snapshot
-    untouched, and a snapshot is never overwritten while it may be read.
+    Each publication adds a line with its time to the ``published`` folder, and
+    readers take the latest.  Nothing is deleted or overwritten, so a crash at any
+    point leaves the tables published before readable.
     """
-    snapshot = f"{warehouse_root}/snapshots/{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{snapshot}/{name}")
-    spark.createDataFrame([(snapshot,)], "path string").coalesce(1) \
-        .write.mode("overwrite").text(f"{warehouse_root}/CURRENT")
-    return snapshot
+    line = F.concat_ws(" ", F.lpad(F.unix_micros(F.current_timestamp()).cast("string"), 20, "0"), F.lit(snapshot))
+    spark.range(1).coalesce(1).select(line.alias("value")).write.mode("append").text(f"{warehouse_root}/published")
+
+
+def published_snapshot(spark: SparkSession, warehouse_root: str) -> str:
+    """The folder of the snapshot published last."""
+    return spark.read.text(f"{warehouse_root}/published").agg(F.max("value")).first()[0].split(" ", 1)[1]
 
 
-def published_tables(spark: SparkSession, warehouse_root: str, names=None) -> dict[str, DataFrame]:
-    """The tables of the current snapshot, also registered as temporary views under their names."""
-    snapshot = spark.read.text(f"{warehouse_root}/CURRENT").first()[0]
+def published_tables(spark: SparkSession, warehouse_root: str, names=None, database: str | None = None) -> dict[str, DataFrame]:
+    """The tables of the published snapshot, also registered as temporary views under their names.
+
+    With ``database``, they become views of that database in the session's
+    catalog; in a persistent catalog every later session can query them by name.
+    """
+    snapshot = published_snapshot(spark, warehouse_root)
     out = {}
-    for name in names or STAR_TABLES + ["mart_delivery_summary", "mart_distance_vs_time"]:
-        df = spark.read.parquet(f"{snapshot}/{name}")
-        df.createOrReplaceTempView(name)
-        out[name] = df
+    for name in names or PUBLISHED_TABLES:
+        out[name] = spark.read.parquet(f"{snapshot}/{name}")
+        out[name].createOrReplaceTempView(name)
+        if database:
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{snapshot}/{name}`")
     return out
 
 
-def refresh_warehouse(spark: SparkSession, raw_path: str, lake_root: str, warehouse_root: str) -> dict[str, DataFrame]:
-    """Daily job: curate, rebuild the star from scratch, test it, then publish star and marts.
+def refresh_warehouse(spark: SparkSession, raw_path: str, lake_root: str, warehouse_root: str,
+                      database: str | None = None) -> dict[str, DataFrame]:
+    """Daily job: curate, rebuild the star from scratch, test it, then publish star, staging model and marts.
 
     One entry point a scheduler can call and retry: every output goes to a new
-    snapshot and the pointer moves only after the ten data tests pass, so a
-    failed or repeated run never leaves a half-published warehouse.
+    snapshot that is published only after the ten data tests pass, so a failed
+    or repeated run never leaves a half-published warehouse.  The star is built
+    from the cleansed zone of this run: the curated zone also keeps partitions
+    of earlier days, which may hold an order under its former city.
     """
     zones = run_lake_job(spark, raw_path, lake_root)
-    curated = lake.read_curated(spark, zones["curated"])
-    tables = star.build_star(curated)
-    staged = {}
-    staging = f"{warehouse_root}/staging/{uuid.uuid4().hex}"
-    for name in STAR_TABLES:
-        tables[name].write.mode("overwrite").parquet(f"{staging}/{name}")
-        staged[name] = spark.read.parquet(f"{staging}/{name}")
-    dims = {n: staged[n] for n in STAR_TABLES if n != "fact_order"}
-    quality.assert_passed(quality.data_test_results(staged["fact_order"], dims))
-    marts = {
-        "mart_delivery_summary": reports.mart_delivery_summary(staged["fact_order"], dims["dim_zone"], dims["dim_date"]),
-        "mart_distance_vs_time": reports.mart_distance_vs_time(staged["fact_order"]),
-    }
-    publish(spark, {**staged, **marts}, warehouse_root)
-    return published_tables(spark, warehouse_root)
+    cleansed = spark.read.schema(RAW_ORDERS_SCHEMA).parquet(zones["cleansed"])
+    tables = star.build_star(enrich_orders(cleansed))
+    snapshot = f"{warehouse_root}/snapshots/{uuid.uuid4().hex}"
+
+    def stored(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{snapshot}/{name}")
+        return spark.read.parquet(f"{snapshot}/{name}")
+
+    written = {name: stored(name, tables[name]) for name in STAR_TABLES}
+    fact = written["fact_order"]
+    quality.assert_passed(quality.data_test_results(fact, {n: t for n, t in written.items() if n != "fact_order"}))
+    stored("stg_orders", reports.stg_orders(fact))
+    stored("mart_delivery_summary", reports.mart_delivery_summary(fact, written["dim_zone"], written["dim_date"]))
+    stored("mart_distance_vs_time", reports.mart_distance_vs_time(fact))
+    publish(spark, snapshot, warehouse_root)
+    return published_tables(spark, warehouse_root, database=database)
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,32 +176,32 @@ def driver_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_zone(spark, data_dir):
     """Zone dimension: one member per city of the star orders, keyed in code-point order."""
-    return star_schema(spark, data_dir)["dim_zone"]
+    return star_schema(spark, data_dir, "dim_zone")["dim_zone"]
 
 
 def dim_date(spark, data_dir):
     """Hourly date dimension: observed (order_date, hour) pairs with weekday names."""
-    return star_schema(spark, data_dir)["dim_date"]
+    return star_schema(spark, data_dir, "dim_date")["dim_date"]
 
 
 def dim_driver(spark, data_dir):
     """Driver dimension: attributes from each courier's lowest order_id."""
-    return star_schema(spark, data_dir)["dim_driver"]
+    return star_schema(spark, data_dir, "dim_driver")["dim_driver"]
 
 
 def dim_restaurant(spark, data_dir):
     """Restaurant dimension: position and city from each restaurant's lowest order_id."""
-    return star_schema(spark, data_dir)["dim_restaurant"]
+    return star_schema(spark, data_dir, "dim_restaurant")["dim_restaurant"]
 
 
 def fact_order(spark, data_dir):
     """Order fact: surrogate keys and delivery measures per star order."""
-    return star_schema(spark, data_dir)["fact_order"]
+    return star_schema(spark, data_dir, *star.DIMENSIONS)["fact_order"]
 
 
 def mart_delivery_summary(spark, data_dir):
     """Orders, mean delivery time, mean distance and late orders per city and hour."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_zone", "dim_date")
     return reports.mart_delivery_summary(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
@@ -198,37 +212,37 @@ def mart_distance_vs_time(spark, data_dir):
 
 def orders_by_hour_city(spark, data_dir):
     """Order counts by hour of day and zone city, sorted."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_zone", "dim_date")
     return reports.orders_by_hour_city(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
 def daily_delivery_time(spark, data_dir):
     """Mean delivery time (one decimal) and orders per day and zone city, sorted."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_zone", "dim_date")
     return reports.daily_delivery_time(t["fact_order"], t["dim_zone"], t["dim_date"])
 
 
 def top_late_restaurants(spark, data_dir):
     """The ten restaurants with the most late orders, with totals and late rate."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_restaurant")
     return reports.top_late_restaurants(t["fact_order"], t["dim_restaurant"])
 
 
 def delivery_time_percentiles(spark, data_dir):
     """Approximate median and 90th percentile delivery time per zone city."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_zone")
     return reports.delivery_time_percentiles(t["fact_order"], t["dim_zone"])
 
 
 def distance_outliers(spark, data_dir):
     """One-row profile of implausible distances before the model's 20 km filter."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_restaurant")
     return reports.distance_outliers(t["fact_order"], t["dim_restaurant"])
 
 
 def check_fk_relationships(spark, data_dir):
     """Fact foreign keys without a dimension member (empty when consistent)."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, *star.DIMENSIONS)
     return quality.orphan_foreign_keys(t["fact_order"], t)
 
 
@@ -281,22 +295,28 @@ FACT_EXTRACT_SQL = (
     '"prep_time_min", "delivery_time_min", "order_amount", "is_late" FROM fact_order')
 
 
-def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], url: str) -> DataFrame:
+def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], url: str, read_partitions: int = 8) -> DataFrame:
     """Replace the star tables in a database, then read the fact back through a query."""
     from courierflow.sources.jdbc import export_star, read_query
 
     export_star(spark, tables, url)
-    return read_query(spark, url, FACT_EXTRACT_SQL, partition_column='"date_key"')
+    return read_query(spark, url, FACT_EXTRACT_SQL, partition_column='"date_key"', num_partitions=read_partitions)
 
 
 def jdbc_warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the warehouse, export it to an embedded Derby database and read the fact back."""
+    """Refresh the warehouse, export it to a database and read the fact back.
+
+    The session setting ``spark.courierflow.jdbc.url`` names the database.  A
+    local session without it uses an embedded one, which only its own process can
+    open; a cluster session must set it.
+    """
     root = job_dir(spark, "warehouse-jdbc")
+    url = spark.conf.get("spark.courierflow.jdbc.url", None)
+    if not url:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("no database: set spark.courierflow.jdbc.url")
+        url = f"jdbc:derby:{root.removeprefix('file:')}/derby/warehouse;create=true"
     tables = refresh_warehouse(spark, table_path(data_dir, "raw_orders"), f"{root}/lake", f"{root}/warehouse")
-    # Embedded Derby lives on the driver's local disk; a deployment passes its own database URL
-    # to export_warehouse instead.
-    local = root[len("file:"):] if root.startswith("file:") else root
-    url = f"jdbc:derby:{local}/derby/warehouse;create=true"
     return export_warehouse(spark, tables, url)
 
 
@@ -325,11 +345,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_daily_load(spark, data_dir):
     """Per courier and day: orders, mean delivery time and late share."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_driver", "dim_date")
     return reports.courier_daily_load(t["fact_order"], t["dim_driver"], t["dim_date"])
 
 
 def late_rate_by_distance_band(spark, data_dir):
     """Late share and mean delivery time per 1 km distance band and courier vehicle."""
-    t = star_schema(spark, data_dir)
+    t = star_schema(spark, data_dir, "dim_driver")
     return reports.late_rate_by_distance_band(t["fact_order"], t["dim_driver"])

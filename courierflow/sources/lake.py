@@ -8,7 +8,7 @@ curated zone   Parquet partitioned by order_date and city; a run replaces only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.schemas import CURATED_ORDERS_SCHEMA, RAW_ORDERS_SCHEMA
@@ -16,6 +16,20 @@ from courierflow.schemas import CURATED_ORDERS_SCHEMA, RAW_ORDERS_SCHEMA
 CURATED_PARTITIONS = ["order_date", "city"]
 
 
+def folder_city(city: Column) -> Column:
+    """A city as it names a partition folder.
+
+    An empty text would share the folder of null, so it is written ``~``, and a
+    city that begins with ``~`` gets one more.
+    """
+    return F.when((city == "") | city.startswith("~"), F.concat(F.lit("~"), city)).otherwise(city)
+
+
+def city_of_folder(value: Column) -> Column:
+    """The city that a partition folder stands for."""
+    return F.when(value.startswith("~"), F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
 def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw zone with its fixed schema (no inference pass)."""
     return spark.read.schema(RAW_ORDERS_SCHEMA).parquet(path)
@@ -33,7 +47,7 @@ def write_curated(df: DataFrame, path: str) -> None:
     partition folders and files stay large; the hint lets adaptive execution
     split a hot partition over several tasks.
     """
-    (df.hint("rebalance", *CURATED_PARTITIONS)
+    (df.withColumn("city", folder_city(F.col("city"))).hint("rebalance", *CURATED_PARTITIONS)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*CURATED_PARTITIONS)
@@ -44,10 +58,10 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """Read the curated zone; order_date and city come back from the folder names.
 
     Partition values are kept as text (no type inference) so that a city such
-    as '007' or a null city (stored in the default partition) survives exactly.
+    as '007', an empty one or a null city (the default partition) survives exactly.
     """
     df = (spark.read
           .option("basePath", path)
           .schema(CURATED_ORDERS_SCHEMA)
           .parquet(path))
-    return df.select(*[F.col(f.name) for f in CURATED_ORDERS_SCHEMA.fields])
+    return df.select(*[F.col(f.name) for f in CURATED_ORDERS_SCHEMA.fields]).withColumn("city", city_of_folder(F.col("city")))

@@ -55,14 +55,14 @@ def _none(v):
     return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
 
 
-def make_fold(timeout: str = DEFAULT_TIMEOUT):
-    """The stateful function for ``applyInPandasWithState`` with the given idle timeout.
+def make_fold(timeout: str | None = DEFAULT_TIMEOUT):
+    """The stateful function for ``applyInPandasWithState`` with the given idle timeout; None keeps state for good.
 
     Each call sees one order's records of one micro-batch.  Rows leave pandas
     in one conversion and the fold works on plain lists, so per-order cost is
     not dominated by pandas calls.
     """
-    timeout_ms = _duration_ms(timeout)
+    timeout_ms = _duration_ms(timeout) if timeout else None
 
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         order_id = key[0]
@@ -104,7 +104,8 @@ def make_fold(timeout: str = DEFAULT_TIMEOUT):
                             "events_held": s["held"]})
                 s = dict(_EMPTY)
         state.update(tuple(s[c] for c in STATE_SCHEMA_NAMES[:-1]) + (completions,))
-        state.setTimeoutDuration(timeout_ms)
+        if timeout_ms:
+            state.setTimeoutDuration(timeout_ms)
         if out:
             yield _frame(out)
 
@@ -123,12 +124,17 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
 STATE_SCHEMA_NAMES = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
 
 
-def assembly_updates(topic_stream: DataFrame, timeout: str = DEFAULT_TIMEOUT) -> DataFrame:
-    """Completion and eviction rows from a (streaming) DataFrame of broker records."""
+def assembly_updates(topic_stream: DataFrame, timeout: str | None = DEFAULT_TIMEOUT) -> DataFrame:
+    """Completion and eviction rows from a (streaming) DataFrame of broker records.
+
+    Without a ``timeout`` no state expires: a backlog can take longer to read than
+    live orders may stay idle.
+    """
     inputs = assembly_input(decode_events(topic_stream)).select(
         "order_id", *ARRIVAL, "status", "event_time", *PLACED_ATTRS)
     return inputs.groupBy("order_id").applyInPandasWithState(
-        make_fold(timeout), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+        make_fold(timeout), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout)
 
 
 def completions(updates: DataFrame) -> DataFrame:

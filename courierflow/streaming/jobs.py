@@ -10,13 +10,15 @@ checkpoint folder; offsets and state survive a stop and restart.
 
 from __future__ import annotations
 
-import time
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courierflow.schemas import TOPIC_SCHEMA
+from courierflow.session import ship_package
+from courierflow.sources.lake import city_of_folder, folder_city
 from courierflow.sources.topic import from_kafka
 from courierflow.streaming import assembly
 
@@ -28,8 +30,7 @@ def read_topic_stream(spark: SparkSession, source: str, location: str, starting_
     """The order-status topic as a streaming DataFrame in the archive layout."""
     if source == "kafka":
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
-               .option("subscribe", topic).option("startingOffsets", starting_offsets)
-               .option("failOnDataLoss", "false").load())
+               .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
         return from_kafka(raw)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
@@ -45,7 +46,7 @@ def start_assembly(updates: DataFrame, lake_path: str, checkpoint_dir: str, moni
     The monitor shows every update, completions and evictions; ``monitor`` is
     a sink format (console, memory, or parquet with ``monitor_path``).
     """
-    done = assembly.completions(updates)
+    done = assembly.completions(updates).withColumn("city", folder_city(F.col("city")))
     lake_writer = (done.writeStream.format("parquet").option("path", lake_path)
                    .option("checkpointLocation", f"{checkpoint_dir}/lake")
                    .partitionBy(*LAKE_PARTITIONS).outputMode("append"))
@@ -70,6 +71,19 @@ def start_assembly(updates: DataFrame, lake_path: str, checkpoint_dir: str, moni
     return queries
 
 
+def run_order_assembly(spark: SparkSession, source: str, location: str, lake_path: str, checkpoint_dir: str,
+                       starting_offsets: str = "latest", topic: str = "order-events",
+                       timeout: str | None = assembly.DEFAULT_TIMEOUT, monitor: str | None = "console") -> None:
+    """The live job: assemble orders from the topic into the lake, with a monitor, until stopped or failed.
+
+    ``starting_offsets`` counts for the first start only; later ones go on from the checkpoint.
+    """
+    ship_package(spark)
+    updates = assembly.assembly_updates(read_topic_stream(spark, source, location, starting_offsets, topic), timeout)
+    start_assembly(updates, lake_path, checkpoint_dir, monitor=monitor)
+    spark.streams.awaitAnyTermination()
+
+
 @contextmanager
 def bounded_run(spark: SparkSession):
     """For runs that stop when the available input is read: skip no-data micro-batches.
@@ -86,24 +100,25 @@ def bounded_run(spark: SparkSession):
         spark.conf.set(key, old)
 
 
-def run_until_read(queries: list, timeout_s: float = 600) -> None:
-    """Wait for availableNow queries to finish; raise if one fails or runs past the timeout."""
-    deadline = time.time() + timeout_s
+def run_until_read(queries: list) -> None:
+    """Wait until availableNow queries have read all there is; raise if one fails."""
     for q in queries:
-        remaining = max(1.0, deadline - time.time())
-        if not q.awaitTermination(remaining):
-            q.stop()
-            raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s}s")
-        if q.exception():
-            raise q.exception()
+        q.awaitTermination()
 
 
 def read_lake_completions(spark: SparkSession, lake_path: str) -> DataFrame:
     """Completed orders in the lake sink (through its metadata log, so each exactly once)."""
-    df = spark.read.parquet(lake_path)
-    from courierflow.schemas import COMPLETED_ORDER_COLUMNS
+    return with_exact_city(spark.read.schema(completion_schema(spark)).parquet(lake_path))
+
+
+def completion_schema(spark: SparkSession) -> StructType:
+    """Columns of the completions lake, as assembly writes them."""
+    updates = spark.createDataFrame([], assembly.OUTPUT_SCHEMA)
+    return assembly.completions(updates).schema
+
 
-    return df.select(*COMPLETED_ORDER_COLUMNS, "order_date")
+def with_exact_city(lake_rows: DataFrame) -> DataFrame:
+    return lake_rows.withColumn("city", city_of_folder(F.col("city")))
 
 
 # ---------------------------------------------------------------- hourly rollup
@@ -129,8 +144,7 @@ def start_hourly_rollup(spark: SparkSession, lake_path: str, rollup_path: str, c
     overwrite per batch id, so a retried batch is idempotent); the current
     rollup is the latest row per key, see :func:`read_hourly_rollup`.
     """
-    schema = spark.read.parquet(lake_path).schema
-    completed = spark.readStream.schema(schema).parquet(lake_path)
+    completed = with_exact_city(spark.readStream.schema(completion_schema(spark)).parquet(lake_path))
     rollup = hourly_rollup(completed)
 
     def write_batch(df: DataFrame, batch_id: int) -> None:

@@ -23,11 +23,11 @@ from courierflow.streaming.jobs import (
 
 
 def replay_topic(spark: SparkSession, topic_path: str, root: str, segments: int = 4,
-                 timeout: str = assembly.DEFAULT_TIMEOUT, pause_s: float = 0.0, extra_restarts: int = 0,
+                 timeout: str | None = None, pause_s: float = 0.0, extra_restarts: int = 0,
                  rollup: bool = False, monitor: str | None = None) -> dict[str, str]:
     """Land ``topic_path`` in ``segments`` broker-time segments, running the stream after each.
 
-    ``pause_s`` waits between segments (to let idle state expire under a short
+    No open order expires unless a ``timeout`` is given.  ``pause_s`` waits between segments (to let idle state expire under a short
     timeout); ``extra_restarts`` restarts the queries with no new records at
     the end.  Returns the lake, monitor and rollup paths.
     """

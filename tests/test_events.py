@@ -40,6 +40,22 @@ def test_format_rules(spark):
                     5: ("not_json", []), 6: ("not_json", []), 7: ("unknown_status", [])}
 
 
+def test_only_one_object_is_a_message(spark):
+    bad = [payload() + b" trailing", payload() + payload(), payload() + b"]", payload() + b"}", b"[" + payload() + b"]"]
+    t = topic(spark, [*bad, b" " + payload() + b"\n"])
+    assert {r.msg_offset: r.error for r in events.format_errors(t).collect()} == dict.fromkeys(range(5), "not_json")
+    assert [r.order_id for r in events.decode_events(t).orderBy("msg_offset").collect()] == [None] * 5 + ["O1"]
+
+
+def test_audit_flags_equal_the_sequences(spark):
+    orders = [["placed", "cooking", "picked", "delivered"], ["placed", "cooking"], ["cooking", "placed"],
+              ["placed", "placed"], ["placed", "picked"], ["delivered"], ["placed", "cooking", "picked", "delivered", "placed"]]
+    t = topic(spark, [payload(str(i), s) for i, statuses in enumerate(orders) for s in statuses] + [payload(None), payload(None)])
+    columns = ["order_id", "is_complete", "wrong_order", "first_arrival"]
+    both = [sorted(map(repr, f(t).select(columns).collect())) for f in (events.sequence_flags, events.status_sequences)]
+    assert both[0] == both[1]
+
+
 def test_decode_keeps_every_record(spark):
     t = topic(spark, [payload(), b"ping", payload(timestamp="2026-02-30T10:00:00"), payload(timestamp="yesterday")])
     rows = events.decode_events(t).orderBy("msg_offset").collect()

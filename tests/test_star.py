@@ -16,7 +16,7 @@ STAR_CASES = [
 
 
 def test_star_tables_against_duckdb(spark, medium_dir):
-    tables = warehouse.star_schema(spark, medium_dir)
+    tables = warehouse.star_schema(spark, medium_dir, *star.DIMENSIONS)
     for name, sql in STAR_CASES:
         assert_same_rows(tables[name], sql, medium_dir)
 
@@ -48,7 +48,7 @@ def test_checks_and_counts_against_duckdb(spark, odd_dir):
 
 
 def test_star_on_odd_rows(spark, odd_dir):
-    tables = warehouse.star_schema(spark, odd_dir)
+    tables = warehouse.star_schema(spark, odd_dir, *star.DIMENSIONS)
     for name, sql in STAR_CASES:
         assert_same_rows(tables[name], sql, odd_dir)
 
@@ -62,7 +62,7 @@ def test_dense_keys_match_global_order(spark):
 
 
 def test_mart_counts_sum_to_fact(spark, small_dir):
-    t = warehouse.star_schema(spark, small_dir)
+    t = warehouse.star_schema(spark, small_dir, *star.DIMENSIONS)
     mart = reports.mart_delivery_summary(t["fact_order"], t["dim_zone"], t["dim_date"])
     assert mart.agg(F.sum("total_orders")).first()[0] == t["fact_order"].count()
 
