@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks
-from courierflow.session import ship_package
+from courierflow.llm.workers import prepare_workers
 
 #: How the texts are split; goes with the vocabulary files for byte-level BPE.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -85,9 +85,6 @@ class Encoder(dict):
         self.ids = [0] * len(ranks)
         for token, number in ranks.items():
             self.tokens[self.slots(token)], self.ids[self.slots(token)] = token, number
-        self.bytes = [b""] * (max(ranks.values()) + 1)
-        for token, number in ranks.items():
-            self.bytes[number] = token
         self.single = [ranks[bytes([b])] for b in range(256)]
         self.pairs: list[dict[int, int]] = [{} for _ in range(max(ranks.values()) + 1)]
         for t, number in ranks.items():
@@ -140,10 +137,6 @@ class Encoder(dict):
             self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
-
 
 def read_ranks(content: str) -> dict[bytes, int]:
     """A rank file's tokens: one line each with the token in base64 and its rank."""
@@ -168,7 +161,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def _vocabulary(spark: SparkSession, path: str | None):
     """The rank file's content, under 1 MB, for all executors."""
-    ship_package(spark)
+    prepare_workers(spark)
     with open(path or vocabulary_path(), encoding="ascii") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -193,6 +186,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                 ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*kept, "tokens"])
+        encoder.clear()  # idle workers stay alive and would hold it
 
     return docs.mapInArrow(run, schema)
 
@@ -204,11 +198,12 @@ def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
                              F.lit(None).cast("binary").alias("decoded"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        token = {number: token for token, number in read_ranks(shared.value).items()}.__getitem__
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)
-                decoded = [encoder.decode(ids.values.to_numpy()) if ids.is_valid else b"" for ids in part.column("tokens")]
+                decoded = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b""
+                           for ids in part.column("tokens")]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(decoded, pa.binary())],
                                                  names=part.schema.names)
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import ALPHANUMERIC, Words, blocks
-from courierflow.session import checkpoint_root, ship_package
+from courierflow.llm.workers import prepare_workers
+from courierflow.session import checkpoint_root
 
 WINDOW_WORDS = 10
 #: Windows held in one broadcast, about 200 bytes each.  More are scanned for in several passes.
@@ -120,7 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WO
     scanned for in several passes over the texts.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     added = ["n_words", "hits", "items"]
     kept = [c for c in docs.columns if c not in (*added, "text")]
     found = docs.select(*kept, "text", F.lit(0).cast("bigint").alias("n_words"),
@@ -169,7 +170,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = WI
     documents without a hit stay as they are, null and empty texts included.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     schema = docs.schema
     for scanner in _passes(benchmark, n, broadcast_windows):
         shared = spark.sparkContext.broadcast(scanner)

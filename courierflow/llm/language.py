@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
-from courierflow.session import ship_package
+from courierflow.llm.workers import prepare_workers
 
 #: Labelled texts per language that a model is fitted on, and the longest one used, in characters.
 TEXTS_PER_LANGUAGE = 400
@@ -139,7 +139,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the input with these names are replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     docs = docs.select(*(c for c in docs.columns if c not in ("lang_pred", "score")))
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()),

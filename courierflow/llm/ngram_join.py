@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from courierflow.llm.links import linked_groups
 from courierflow.llm.words import NOT_SPACE, Words, blocks, mix
-from courierflow.session import checkpoint_root, ship_package
+from courierflow.llm.workers import prepare_workers
+from courierflow.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -33,7 +34,7 @@ BROADCAST_IDS = 1_000_000
 _TOKEN_BITS = 52
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
 _LEVEL_BITS = 6
-_COUNTED_SHINGLES = 6_000_000
+_COUNTED_SHINGLES = 2_000_000
 _LOCALLY_FREQUENT = 4
 _ENTRY = ["size", "shared", "place"]
 _SIGNATURE = [f"bits{i}" for i in range(8)]
@@ -235,7 +236,7 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
     takes part through an equal text only, else its component is null.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     profile = docs.mapInArrow(_profile(n), ", ".join(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
-from courierflow.session import ship_package
+from courierflow.llm.workers import prepare_workers
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -144,7 +144,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Spans are ordered by start, then kind.  Null and empty texts have none.  All
     other columns stay; a column ``spans`` of the input is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(*(c for c in docs.columns if c not in ("text", "spans")), "text")
     schema = T.StructType([*docs.schema.fields[:-1], T.StructField("spans", T.ArrayType(_SPAN))])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
@@ -164,7 +164,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace each finding in ``text`` by its kind in brackets, such as ``[EMAIL]``; all else stays."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

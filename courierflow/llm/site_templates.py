@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courierflow.session import ship_package
+from courierflow.llm.workers import prepare_workers
 
 #: An element is template if it occurs on at least this many pages and this share of a host's pages.
 TEMPLATE_PAGES = 5
@@ -157,7 +157,7 @@ def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share:
     ``pages`` has ``host`` and ``html``.  A page has so many elements, and each
     template is on ``min_share`` of the pages, which bounds the templates of a host.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
     return (pages.select("host", "html").mapInArrow(_count_elements, "host string, element bigint")
             .groupBy("host", "element").agg(F.count("*").alias("found_on")).where(F.col("found_on") >= min_pages)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.llm.links import linked_groups
-from courierflow.session import checkpoint_root, ship_package
+from courierflow.llm.workers import prepare_workers
+from courierflow.session import checkpoint_root
 
 #: Vectors that the codebooks are fitted on.
 SAMPLE = 20_000
@@ -150,7 +151,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, recall: floa
     id the smallest vector counts; rows with a null id are left out.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     checkpoint_root(spark)
     rows = (embeddings.where("vec_id is not null")
             .select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), "label")

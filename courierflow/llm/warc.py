@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierflow.session import ship_package
+from courierflow.llm.workers import prepare_workers
 
 _VERSION = "WARC/1."
 _END = "\r\n\r\n"
@@ -94,7 +94,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     ``payloads=False`` it is left out, and only ``payload_bytes`` tells its size.
     Each file is read by one task, record by record.  A broken file is an error.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     names = [*_HEADERS, "block", "payload", "payload_bytes"]
     schema = pa.schema([*((n, pa.string()) for n in _HEADERS), ("block", pa.binary()), ("payload", pa.binary()),
                         ("payload_bytes", pa.int64())])
