@@ -35,7 +35,7 @@ _TOKEN_BITS = 52
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
 _LEVEL_BITS = 6
 _COUNTED_SHINGLES = 2_000_000
-_LOCALLY_FREQUENT = 4
+_LOCALLY_FREQUENT = 2
 _ENTRY = ["size", "shared", "place"]
 _SIGNATURE = [f"bits{i}" for i in range(8)]
 
