@@ -8,11 +8,15 @@ from courierflow.session import checkpoint_root, ship_package
 
 #: Rows sent to a worker at once.  Texts are long, so Spark's default of 10,000 would hold tens of megabytes.
 BATCH_ROWS = 1_000
+#: Bytes of a Parquet row group.  A task holds a whole one in memory while it writes or reads long texts.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make the package known to the workers, keep batches small and name the checkpoint folder."""
+    """Make the package known to the workers, keep batches and row groups small and name the checkpoint folder."""
     ship_package(spark)
     checkpoint_root(spark)
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    if spark.conf.get("parquet.block.size", None) is None:
+        spark.conf.set("parquet.block.size", ROW_GROUP_BYTES)
