@@ -106,6 +106,21 @@ def _profile(n: int):
     return run
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows ``(shingle, df)`` with the largest ``df``, found without sorting them.
+
+    Shingles are evenly spread hashes, so of those with the last ``df`` that fits in part, the lower ones are taken.
+    """
+    level = F.least("df", F.lit(10_000))
+    left = limit
+    for last, count in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if count > left:
+            lower = F.col("shingle") < int(left / count * (1 << _TOKEN_BITS))
+            return counts.where((level > last) | ((level == last) & lower))
+        left -= count
+    return counts
+
+
 def _prefixes(n: int, percent: int, counts: Broadcast):
     """Index entries of each document's prefix: ``place`` in it, and how many must be ``shared``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,9 +259,9 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
 
     documents = profile.where("size is not null").select("id", "size", "high", "low")
     same_set = (documents.where("size > 0").groupBy("high", "low", "size").agg(F.min("id").alias("first_id")))
-    counts = (profile.where("shingle is not null").groupBy("shingle").agg(F.sum("df").alias("df"))
-              .orderBy(F.desc("df"), "shingle").limit(FREQUENT_SHINGLES).toPandas().sort_values("shingle"))
-    frequent = spark.sparkContext.broadcast((counts["shingle"].to_numpy(np.uint64), counts["df"].to_numpy(np.int64)))
+    counts = (profile.where("shingle is not null").groupBy("shingle").agg(F.sum("df").alias("df")).checkpoint())
+    counts = _most_frequent(counts, FREQUENT_SHINGLES).toArrow().sort_by("shingle")
+    frequent = spark.sparkContext.broadcast((counts["shingle"].to_numpy().astype(np.uint64), counts["df"].to_numpy()))
 
     # Entries of shingles that only one document has in its prefix can't lead to a pair.
     index = (docs.where("id is not null")

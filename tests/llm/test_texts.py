@@ -7,12 +7,13 @@ import re
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from courierflow.llm import byte_bpe, personal_data
 from courierflow.llm.decontamination import find_contamination, remove_benchmark_passages
 from courierflow.llm.language import fit_languages, predict_language
 from courierflow.llm.links import linked_groups
-from courierflow.llm.ngram_join import similar_document_groups
+from courierflow.llm.ngram_join import _most_frequent, similar_document_groups
 
 DOCS = "doc_id long, text string, words string, n_hit long"
 
@@ -175,3 +176,12 @@ def test_masked_texts(spark):
         "[EMAIL], [PHONE]", None, "clean"]
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
     assert spans == {1: [("email", 0, 7), ("phone", 9, 26)], 2: [], 3: []}
+
+
+@pytest.mark.parametrize("limit, kept", [(0, 0), (10, 10), (600, 600), (5_000, 2_000)])
+def test_most_frequent_shingles(spark, limit, kept):
+    spread = F.shiftrightunsigned(F.xxhash64("id"), 12)
+    counts = spark.range(2_000).select(spread.alias("shingle"), F.when(F.col("id") < 10, 20_000).otherwise(2).alias("df"))
+    found = _most_frequent(counts, limit).select("df").toArrow()["df"].to_pylist()
+    assert abs(len(found) - kept) <= 60
+    assert found.count(20_000) == min(limit, 10)
