@@ -8,10 +8,12 @@ with the window's own words, so hash collisions add nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,14 +101,15 @@ def _runs(words: Words, hit: np.ndarray, row: int) -> list[tuple[int, int]]:
             for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
-def _passes(benchmark: DataFrame, n: int, limit: int) -> Iterator[Scanner]:
+def _passes(benchmark: DataFrame, n: int, limit: int) -> Iterator[Broadcast]:
     """Scanners for all windows, each small enough to broadcast."""
     windows = benchmark_windows(benchmark, n)
     total = windows.count()
     parts = max(1, -(-total // limit))
     for part in range(parts):
         chosen = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-        yield Scanner((r.window, r.item_id) for r in chosen.toLocalIterator())
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            Scanner((r.window, r.item_id) for r in chosen.toLocalIterator()))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
@@ -120,17 +123,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WO
     marks words but is not listed.  A benchmark too large for one broadcast is
     scanned for in several passes over the texts.
     """
+    prepare_workers(docs.sparkSession)
+    return _marked(docs, _passes(benchmark, n, broadcast_windows)).drop("text")
+
+
+def _marked(docs: DataFrame, scanners: Iterable[Broadcast]) -> DataFrame:
+    """``docs`` with ``n_words``, ``hits`` and ``items``, which all scanners find in the same texts."""
     spark = docs.sparkSession
-    prepare_workers(spark)
     added = ["n_words", "hits", "items"]
     kept = [c for c in docs.columns if c not in (*added, "text")]
     found = docs.select(*kept, "text", F.lit(0).cast("bigint").alias("n_words"),
                         F.array().cast(T.ArrayType(_HIT)).alias("hits"),
                         F.array().cast("array<string>").alias("items"))
     schema = found.schema
-    scanners = _passes(benchmark, n, broadcast_windows)
-    for number, scanner in enumerate(scanners):
-        shared = spark.sparkContext.broadcast(scanner)
+    for number, shared in enumerate(scanners):
         if number:
             checkpoint_root(spark)
             found = found.checkpoint()
@@ -158,7 +164,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WO
                         names=part.schema.names)
 
         found = found.mapInArrow(look, schema)
-    return found.drop("text")
+    return found
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
@@ -168,24 +174,52 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, n: int = WI
     A text is scanned again after each cut, as the words around a passage can
     form another.  Documents that consist of benchmark passages alone go;
     documents without a hit stay as they are, null and empty texts included.
+    With a benchmark too large for one broadcast, a text is cut only when all
+    passes have scanned it, so the result is the same.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
-    schema = docs.schema
-    for scanner in _passes(benchmark, n, broadcast_windows):
-        shared = spark.sparkContext.broadcast(scanner)
-
-        def cut(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                place = batch.schema.get_field_index("text")
-                for begin, end in blocks(batch.column(place)):
-                    part = batch.slice(begin, end - begin)
-                    texts, gone = _clean(shared.value, part.column(place))
-                    columns = [texts if i == place else c for i, c in enumerate(part.columns)]
-                    yield pa.RecordBatch.from_arrays(columns, names=part.schema.names).filter(pa.array(~gone))
-
-        docs = docs.mapInArrow(cut, schema)
-    return docs
+    prepare_workers(docs.sparkSession)
+    scanners = list(_passes(benchmark, n, broadcast_windows))
+    if len(scanners) > 1:
+        return _cut_by_many(docs, scanners)
+    return _map_texts(docs, lambda part, texts: _clean(scanners[0].value, texts))
+
+
+def _map_texts(docs: DataFrame, change: Callable[[pa.RecordBatch, pa.Array], tuple[pa.Array, np.ndarray]]) -> DataFrame:
+    """Put new texts in place of the old ones; ``change`` returns them and which rows go."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            for begin, end in blocks(batch.column(place)):
+                part = batch.slice(begin, end - begin)
+                texts, gone = change(part, part.column(place))
+                columns = [texts if i == place else c for i, c in enumerate(part.columns)]
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names).filter(pa.array(~gone))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _cut_by_many(docs: DataFrame, scanners: list[Broadcast]) -> DataFrame:
+    """Cut what any scanner finds, then look again at the changed texts, until none has a hit."""
+    checkpoint_root(docs.sparkSession)
+    names = ["text" if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)]
+    rest, clean = docs.toDF(*names), []
+    while True:
+        marked = _marked(rest, scanners).checkpoint()
+        clean.append(marked.where(F.size("hits") == 0).select(names))
+        rest = _map_texts(marked.where(F.size("hits") > 0), _cut_marked).select(names).checkpoint()
+        if rest.isEmpty():
+            return reduce(DataFrame.union, clean).toDF(*docs.columns)
+
+
+def _cut_marked(part: pa.RecordBatch, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts without the words in ``hits``, and which of them have no other words."""
+    words = Words(texts, ALPHANUMERIC)
+    hit = np.zeros(len(words.hashes), bool)
+    for row, hits in enumerate(part.column("hits").to_pylist()):
+        for h in hits:
+            hit[words.first[row] + h["start"]:words.first[row] + h["end"]] = True
+    gone = np.array([hit[a:b].all() for a, b in zip(words.first[:-1], words.first[1:])], bool)
+    return pa.array([_without(texts, k, _runs(words, hit, k)) for k in range(len(texts))], texts.type), gone
 
 
 def _clean(scanner: Scanner, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -198,12 +232,7 @@ def _clean(scanner: Scanner, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         changed = []
         for k, names in enumerate(items):
             if names:
-                raw = _source(rest, k)
-                kept, at = [], 0
-                for a, b in _runs(words, hit, k):
-                    kept.append(raw[at:a])
-                    at = b
-                new[int(rows[k])] = b"".join([*kept, raw[at:]]).decode()
+                new[int(rows[k])] = _without(rest, k, _runs(words, hit, k))
                 gone[rows[k]] = hit[words.first[k]:words.first[k + 1]].all()
                 changed.append(k)
         rows = rows[changed]
@@ -213,6 +242,11 @@ def _clean(scanner: Scanner, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.array([new.get(i, t) for i, t in enumerate(texts.to_pylist())], texts.type), gone
 
 
-def _source(texts: pa.Array, row: int) -> bytes:
-    """The UTF-8 bytes of one text."""
-    return texts[row].as_py().encode()
+def _without(texts: pa.Array, row: int, runs: list[tuple[int, int]]) -> str:
+    """One text without the given ranges of its UTF-8 bytes."""
+    raw = texts[row].as_py().encode()
+    kept, at = [], 0
+    for a, b in runs:
+        kept.append(raw[at:a])
+        at = b
+    return b"".join([*kept, raw[at:]]).decode()

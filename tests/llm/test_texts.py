@@ -100,6 +100,21 @@ def test_passages_are_cut_and_clean_documents_stay(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {1: "Before. ! After é", 2: None, 5: "clean text"}
 
 
+@pytest.mark.parametrize("limit", [1000, 3])
+def test_overlapping_passages_are_cut_whole_in_any_number_of_passes(spark, limit):
+    benchmark = spark.createDataFrame([*ITEMS, (6, " ".join(f"w{i}" for i in range(40)))], "item_id long, text string")
+    passage = " ".join(f"w{i}" for i in range(40))
+    docs = [(1, f"Before {passage} after", "w", 9), (2, passage, "w", 9), (3, "short short item item", "w", 9),
+            (4, f"short {passage} item, é", "w", 9), (5, None, None, None), (6, "", "w", 9), (7, "clean text", "w", 9),
+            (7, "clean text", "w", 9)]
+    kept = remove_benchmark_passages(spark.createDataFrame(docs, DOCS).withColumn("hits", F.lit("own")), benchmark,
+                                     broadcast_windows=limit)
+    assert kept.columns == ["doc_id", "text", "words", "n_hit", "hits"]
+    assert sorted((r.doc_id, r.text, r.hits) for r in kept.where("text is not null").collect()) == [
+        (1, "Before  after", "own"), (4, ", é", "own"), (6, "", "own"), (7, "clean text", "own"), (7, "clean text", "own")]
+    assert kept.where("text is null").count() == 1
+
+
 def test_tokens_equal_the_public_encoder(spark):
     path = byte_bpe.vocabulary_path(os.environ["TOKENIZER_DIR"])
     with open(path, encoding="ascii") as file:
