@@ -41,17 +41,19 @@ _LOOK_ALIKES |= {"\u2010": "-", "\u2011": "-", "\u2013": "-", "\u2024": ".", "\u
 _HIDDEN = "\xad\u200b\u200c\u200d\u2060\ufeff"
 
 _SPELLED = "|".join(_DIGITS)
+_ALIKE = re.escape("".join(_LOOK_ALIKES))
 _BARE_AT = r"(?<=\w)\s+at\s+(?=[\w-]+\s+dot\s+\w)"
+# Case counts for look-alikes, and only ASCII letters spell digits: each match must be a key of its table.
 _TOKEN = re.compile(
-    rf"(?P<hidden>[{_HIDDEN}]+)|(?P<alike>[{re.escape(''.join(_LOOK_ALIKES))}])"
+    rf"(?P<hidden>[{_HIDDEN}]+)|(?P<alike>(?-i:[{_ALIKE}]))"
     rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|{_BARE_AT})"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?=(?:{_SPELLED}|[0-9])\b))"
-    rf"|\b(?P<digit>{_SPELLED})\b(?P<gap>[\s,-]*(?=(?:{_SPELLED}|[0-9])\b))?", re.I)
-#: Texts without any of these need no normalised copy.
-_DISGUISE = (rf"[{_HIDDEN}{re.escape(''.join(_LOOK_ALIKES))}]"
-             r"|(?i:[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sat\s+[\w-]+\s+dot\s"
-             rf"|(?:\b(?:{_SPELLED}|[0-9])\b[\s,.-]*){{7}})")
+    rf"|\b(?P<digit>(?a:{_SPELLED}))\b(?P<gap>[\s,-]*(?=(?:{_SPELLED}|[0-9])\b))?", re.I)
+_SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ]*"
+#: Texts without any of these need no normalised copy: it holds for every text in which ``_TOKEN`` is found.
+_DISGUISE = (rf"[{_HIDDEN}{_ALIKE}]|(?i:[\[({{<]{_SPACE}(?:at|@|dot|\.){_SPACE}[\])}}>]"
+             rf"|\b(?:dot|plus|{_SPELLED})\b)")
 
 
 def _luhn(digits: str) -> bool:

@@ -167,6 +167,17 @@ def test_disguises_are_found_where_they_stand(text, kind, source):
     assert [(text[a:b], k) for a, b, k in personal_data.disguised_spans(text, plain)] == [(source, kind)]
 
 
+def test_one_disguise_is_enough(spark):
+    # Made-up addresses and numbers; the last texts hold none, but letters whose other case is a look-alike or spells a digit.
+    sources = {"john@gmail dot com": "email", "192 dot 168 dot 1 dot 10": "ip", "+1 555 867 five three zero nine": "phone",
+               "ann\u2003at\u2003mail\u2003dot\u2003org": "email", "plus 4 4 20 7946 0958": "phone",
+               "4111 1111 1111 111 one": "card", "ann (\u2003AT ) mail.org": "email"}
+    rows = [(i, f"see {t}!", "w", 1) for i, t in enumerate([*sources, "Привет, П", "\u017fix or s\u0131x", "one"])]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()
+    assert [[(s.kind, rows[r.doc_id][1][s.start:s.end], s.disguised) for s in r.spans] for r in found] == [
+        *([(kind, t, True)] for t, kind in sources.items()), [], [], []]
+
+
 def test_plain_identifiers_equal_the_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
