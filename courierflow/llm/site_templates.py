@@ -1,7 +1,8 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
-Each element's source is hashed, and Spark counts on how many pages of a host each
-hash occurs.  Elements that recur are template: they are deleted with all they hold.
+Each element's source is hashed, and Spark counts amid how many different texts of a
+host each hash occurs.  Elements that recur are template: they are deleted with all they
+hold.  Copies of a page count once, so an article that a host has at many addresses stays.
 Prose (paragraphs, headings, quotations, code) is never template, as pages may quote
 each other.  What is left of menus, adverts and the like on hosts with few pages is
 known by element and class names.
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from courierflow.llm.workers import prepare_workers
 
-#: An element is template if it occurs on at least this many pages and this share of a host's pages.
+#: An element is template if it occurs on at least this many pages of different text and this share of a host's pages.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.01
 #: Template hashes that are broadcast; beyond it they are joined by host.
@@ -112,9 +113,9 @@ def _hash(source: str, element: Element) -> int:
     return xxhash.xxh3_64_intdigest(source[element.start:element.end].encode()) - (1 << 63)
 
 
-def element_hashes(source: str) -> set[int]:
+def element_hashes(source: str, elements: list[Element]) -> set[int]:
     """Hashes of the page's elements that can be template."""
-    return {_hash(source, e) for e in parse(source)[0] if e.name not in _PROSE and e.name not in _RAW | {"head"}}
+    return {_hash(source, e) for e in elements if e.name not in _PROSE and e.name not in _RAW | {"head"}}
 
 
 def main_text(source: str, templates: set[int]) -> str:
@@ -127,6 +128,11 @@ def main_text(source: str, templates: set[int]) -> str:
         for element in elements:  # parents come first
             element.dropped |= element.parent.dropped or (
                 element.name not in _PROSE and _hash(source, element) in templates)
+    return _visible(texts)
+
+
+def _visible(texts: list[tuple[Element, str | None]]) -> str:
+    """The blocks of text that are not dropped, one a line."""
     kept = [(e, t) for e, t in texts if t is None or not e.dropped]
     if any(e.article and t and t.strip() for e, t in kept):
         kept = [(e, t) for e, t in kept if t is None or e.article]
@@ -142,25 +148,27 @@ def main_text(source: str, templates: set[int]) -> str:
 
 def _count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, hashes, texts = [], [], []
         for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            found = element_hashes(source or "")
+            elements, own = parse(source or "")
+            found = element_hashes(source or "", elements)
             hosts += [host] * len(found)
             hashes += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())],
-                                         names=["host", "element"])
+            texts += [xxhash.xxh3_64_intdigest(_visible(own).encode()) - (1 << 63)] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()),
+                                          pa.array(texts, pa.int64())], names=["host", "element", "text"])
 
 
 def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
     """The hashes of elements that recur on a host's pages: ``(host, templates)``.
 
-    ``pages`` has ``host`` and ``html``.  A page has so many elements, and each
+    ``pages`` has ``host`` and ``html``; pages of the same text count as one.  A page has so many elements, and each
     template is on ``min_share`` of the pages, which bounds the templates of a host.
     """
     prepare_workers(pages.sparkSession)
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    return (pages.select("host", "html").mapInArrow(_count_elements, "host string, element bigint")
-            .groupBy("host", "element").agg(F.count("*").alias("found_on")).where(F.col("found_on") >= min_pages)
+    return (pages.select("host", "html").mapInArrow(_count_elements, "host string, element bigint, text bigint")
+            .distinct().groupBy("host", "element").agg(F.count("*").alias("found_on")).where(F.col("found_on") >= min_pages)
             .join(sizes, "host").where(F.col("found_on") >= F.col("pages") * min_share)
             .groupBy("host").agg(F.collect_list("element").alias("templates")))
 

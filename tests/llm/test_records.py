@@ -23,6 +23,17 @@ def test_recurring_elements_are_cut(spark):
     assert got == {**{i: f"Text {i} & more\nSame words" for i in range(8)}, 8: "Shop all our things\nAlone", 9: "", 10: ""}
 
 
+def test_an_article_at_many_addresses_stays(spark):
+    menu = "<div class=x>Shop</div>"
+    article = "<div class=y><p>One long story</p><p>in two parts</p></div><div class=z>by its author</div>"
+    pages = [(i, f"http://a.example/story?from={i}", f"<head><link href='?from={i}'></head><body>{menu}{article}")
+             for i in range(8)]
+    pages += [(i, f"http://a.example/{i}", f"<body>{menu}<div class=y>Story {i}</div>") for i in range(8, 14)]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        **{i: "One long story\nin two parts\nby its author" for i in range(8)}, **{i: f"Story {i}" for i in range(8, 14)}}
+
+
 @pytest.mark.parametrize("source, text", [
     ("<nav>Menu</nav><article><h1>T</h1><p>a  <b>b</b>c<p>d<br>e</article><footer>f</footer>", "T\na bc\nd\ne"),
     ("<script>var a='</p><p>x';</script><style>p{}</style><p>x &lt;b&gt; y", "x <b> y"),
