@@ -12,20 +12,22 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.workers import prepare_workers
 
-#: An element is template if it occurs on at least this many pages of different text and this share of a host's pages.
+#: An element is template if it occurs on at least this many pages of a host with different texts.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.01
-#: Template hashes that are broadcast; beyond it they are joined by host.
+#: Template hashes that are broadcast, 8 bytes each; more are joined to the pages' elements.
 BROADCAST_TEMPLATES = 1_000_000
 
 _MARKUP = re.compile(
@@ -109,16 +111,38 @@ def parse(source: str) -> tuple[list[Element], list[tuple[Element, str | None]]]
     return elements, texts
 
 
-def _hash(source: str, element: Element) -> int:
-    return xxhash.xxh3_64_intdigest(source[element.start:element.end].encode()) - (1 << 63)
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def element_hashes(source: str, elements: list[Element]) -> set[int]:
-    """Hashes of the page's elements that can be template."""
-    return {_hash(source, e) for e in elements if e.name not in _PROSE and e.name not in _RAW | {"head"}}
+def _element_hash(source: str, element: Element, host: int) -> int:
+    """The same source has another hash on every host."""
+    return _hash(source[element.start:element.end]) ^ host
 
 
-def main_text(source: str, templates: set[int]) -> str:
+def element_hashes(source: str, elements: list[Element], host: int) -> set[int]:
+    """Hashes of the page's elements that can be template; ``host`` is the hash of the host's name."""
+    return {_element_hash(source, e, host) for e in elements if e.name not in _PROSE and e.name not in _RAW | {"head"}}
+
+
+class SortedHashes:
+    """A collection of hashes that takes 8 bytes for each."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = array("q", np.sort(hashes).tobytes())
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self.hashes)
+
+    def __contains__(self, wanted: int) -> bool:
+        at = bisect_left(self.hashes, wanted)
+        return at < len(self.hashes) and self.hashes[at] == wanted
+
+
+def main_text(source: str, templates: Collection[int], host: int = 0) -> str:
     """The page's blocks of text, one a line, without template, dropped elements and markup.
 
     If an article is left, only its text counts.
@@ -127,7 +151,7 @@ def main_text(source: str, templates: set[int]) -> str:
     if templates:
         for element in elements:  # parents come first
             element.dropped |= element.parent.dropped or (
-                element.name not in _PROSE and _hash(source, element) in templates)
+                element.name not in _PROSE and _element_hash(source, element, host) in templates)
     return _visible(texts)
 
 
@@ -146,34 +170,46 @@ def _visible(texts: list[tuple[Element, str | None]]) -> str:
     return "\n".join(b for b in blocks if b)
 
 
-def _count_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per element that can be template, with its page's key and the hash of the page's text."""
     for batch in batches:
-        hosts, hashes, texts = [], [], []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+        rows, hashes, texts = [], [], []
+        for row, (host, source) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
             elements, own = parse(source or "")
-            found = element_hashes(source or "", elements)
-            hosts += [host] * len(found)
+            found = element_hashes(source or "", elements, _hash(host))
+            rows += [row] * len(found)
             hashes += found
-            texts += [xxhash.xxh3_64_intdigest(_visible(own).encode()) - (1 << 63)] * len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()),
-                                          pa.array(texts, pa.int64())], names=["host", "element", "text"])
+            texts += [_hash(_visible(own))] * len(found)
+        yield pa.RecordBatch.from_arrays([batch.column("page").take(pa.array(rows, pa.int32())),
+                                          pa.array(hashes, pa.int64()), pa.array(texts, pa.int64())],
+                                         names=["page", "element", "text"])
+
 
+def _elements(pages: DataFrame, page: Column) -> DataFrame:
+    return pages.select(page.alias("page"), "host", "html").mapInArrow(
+        _list_elements, "page string, element bigint, text bigint")
 
-def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """The hashes of elements that recur on a host's pages: ``(host, templates)``.
 
-    ``pages`` has ``host`` and ``html``; pages of the same text count as one.  A page has so many elements, and each
-    template is on ``min_share`` of the pages, which bounds the templates of a host.
+def site_templates(pages: DataFrame, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
+    """The hashes ``element`` of all elements that recur on a host's pages.
+
+    ``pages`` has ``host`` and ``html``; pages of the same text count as one.
     """
     prepare_workers(pages.sparkSession)
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    return (pages.select("host", "html").mapInArrow(_count_elements, "host string, element bigint, text bigint")
-            .distinct().groupBy("host", "element").agg(F.count("*").alias("found_on")).where(F.col("found_on") >= min_pages)
-            .join(sizes, "host").where(F.col("found_on") >= F.col("pages") * min_share)
-            .groupBy("host").agg(F.collect_list("element").alias("templates")))
+    return (_elements(pages, F.lit("")).select("element", "text").distinct()
+            .groupBy("element").count().where(F.col("count") >= min_pages).select("element"))
+
+
+def _join_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``templates`` on each page: joined by element, so no host's templates are held together."""
+    page = F.sha2(F.concat_ws("\n", "host", "html"), 256)
+    found = (_elements(pages, page).join(templates, "element", "left_semi")
+             .groupBy("page").agg(F.collect_set("element").alias("templates")))
+    return pages.withColumn("page", page).join(found, "page", "left").select(*pages.columns, "templates")
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = TEMPLATE_PAGES,
+                      broadcast_templates: int = BROADCAST_TEMPLATES) -> DataFrame:
     """Replace ``html`` by ``text``, the main text of each page; all other columns stay.
 
     The host comes from ``url``; pages without one count as one host.  A null or
@@ -182,25 +218,23 @@ def extract_main_text(pages: DataFrame, min_pages: int = TEMPLATE_PAGES, min_sha
     kept = [c for c in pages.columns if c not in ("html", "text", "host", "templates")]
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(*kept, "html", host.alias("host"))
-    templates = site_templates(pages, min_pages, min_share).checkpoint()
-    total = templates.agg(F.sum(F.size("templates"))).first()[0] or 0
-    pages = (pages.join(F.broadcast(templates) if total <= BROADCAST_TEMPLATES else templates, "host", "left")
-             .select(*kept, "html", "templates"))
     schema = T.StructType([*pages.schema.fields[:-2], T.StructField("text", T.StringType())])
+    templates = site_templates(pages, min_pages).checkpoint()
+    shared = None
+    if templates.count() <= broadcast_templates:
+        shared = pages.sparkSession.sparkContext.broadcast(SortedHashes(templates.toArrow()["element"].to_numpy()))
+        pages = pages.withColumn("templates", F.lit(None).cast("array<bigint>"))
+    else:
+        pages = _join_templates(pages, templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.slice(begin, 500)
-                known: dict[int, set[int]] = {}
-                texts = []
-                for source, own in zip(part.column("html").to_pylist(), part.column("templates")):
-                    own = own.values.to_numpy() if own.is_valid else ()
-                    key = hash(bytes(own)) if len(own) else 0
-                    if key not in known:
-                        known[key] = set(own.tolist()) if len(own) else set()
-                    texts.append(main_text(source or "", known[key]))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(texts, pa.string())],
+                sources, hosts, own = (part.column(c).to_pylist() for c in ("html", "host", "templates"))
+                texts = [main_text(source or "", shared.value if shared else set(found or ()), _hash(host))
+                         for source, host, found in zip(sources, hosts, own)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-3], pa.array(texts, pa.string())],
                                                  names=schema.names)
 
     return pages.mapInArrow(run, schema)

@@ -34,6 +34,18 @@ def test_an_article_at_many_addresses_stays(spark):
         **{i: "One long story\nin two parts\nby its author" for i in range(8)}, **{i: f"Story {i}" for i in range(8, 14)}}
 
 
+@pytest.mark.parametrize("limit", [1000, 0])
+def test_a_box_on_few_pages_of_a_large_host_is_cut(spark, limit):
+    box = "<div class=x>Winter sale</div>"
+    pages = [(i, "http://a.example/", f"<body>{box if i < 6 else ''}<p>Text {i}</p>") for i in range(700)]
+    pages += [(700, "http://b.example/", f"<body>{box}<p>Alone</p>"), (701, None, None), (0, "http://a.example/", pages[0][2])]
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"),
+                              broadcast_templates=limit)
+    assert found.columns == ["page_id", "url", "text"]
+    assert sorted((r.page_id, r.text) for r in found.collect()) == sorted(
+        [(i, f"Text {i}") for i in [0, *range(700)]] + [(700, "Winter sale\nAlone"), (701, "")])
+
+
 @pytest.mark.parametrize("source, text", [
     ("<nav>Menu</nav><article><h1>T</h1><p>a  <b>b</b>c<p>d<br>e</article><footer>f</footer>", "T\na bc\nd\ne"),
     ("<script>var a='</p><p>x';</script><style>p{}</style><p>x &lt;b&gt; y", "x <b> y"),
