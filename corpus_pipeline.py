@@ -19,9 +19,15 @@ from courierflow.session import checkpoint_root, job_dir, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
+    """Drop documents without text in any language.
+
+    Where no document is labelled, none can be told apart, and every text with a letter stays.
+    """
     checkpoint_root(spark)
-    found = predict_language(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

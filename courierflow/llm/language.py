@@ -15,16 +15,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
 from courierflow.llm.workers import prepare_workers
 
-#: Labelled texts per language that a model is fitted on, and the longest one used, in characters.
+#: Labelled texts per language that a model is fitted on.
 TEXTS_PER_LANGUAGE = 400
+#: A longer text, in characters, is represented by excerpts from all over it that have this length together.
 LONGEST_TEXT = 20_000
+EXCERPTS = 20
 LANDMARKS = 300
 RIDGE = 0.1
 UNDETERMINED = "und"
@@ -92,23 +94,32 @@ def _scaled(present: np.ndarray) -> np.ndarray:
     return present.astype(np.float32) / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1)).astype(np.float32)
 
 
+def excerpts(text: Column) -> Column:
+    """The text itself or, of a long one, evenly spaced excerpts from its start to its end."""
+    size = LONGEST_TEXT // EXCERPTS
+    step = (F.length(text) - size) / (EXCERPTS - 1)
+    spread = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)),
+                         lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= LONGEST_TEXT, text).otherwise(F.array_join(spread, "\n"))
+
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, landmarks: int = LANDMARKS,
                   ridge: float = RIDGE) -> LanguageModel:
     """Fit a model on about ``per_language`` texts of each ``lang`` in ``labelled(doc_id, text, lang)``.
 
     The texts are picked by a hash of ``doc_id``, so the same rows give the same
-    model.  Null languages, null texts and texts over ``LONGEST_TEXT`` are not
-    used.  Without any labelled text the model knows no language.
+    model.  Of long texts ``excerpts`` are used; null languages and null or empty
+    texts are not.  Without any labelled text the model knows no language.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
-                            & F.length("text").between(1, LONGEST_TEXT))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((_COLUMNS, 0), np.float32))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    sample = usable.where(place < share[F.col("lang")]).select("doc_id", "text", "lang").toPandas()
+    sample = usable.where(place < share[F.col("lang")]).select(
+        "doc_id", excerpts(F.col("text")).alias("text"), "lang").toPandas()
     sample = sample.sort_values(["doc_id", "text"], kind="stable")
     texts = pa.array(sample["text"], pa.string())
     rows = [(owner, present) for begin, end in blocks(texts) for owner, present in

@@ -9,9 +9,10 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from courierflow.llm import byte_bpe, personal_data
 from courierflow.llm.decontamination import find_contamination, remove_benchmark_passages
-from courierflow.llm.language import fit_languages, predict_language
+from courierflow.llm.language import excerpts, fit_languages, predict_language
 from courierflow.llm.links import linked_groups
 from courierflow.llm.ngram_join import _most_frequent, similar_document_groups
 
@@ -153,6 +154,33 @@ def test_held_out_languages(spark):
     assert {r.lang_pred for r in predict_language(odd, nothing).collect()} == {"und"}
 
 
+def test_a_language_of_long_texts_only_is_learned(spark):
+    # Made-up languages; the long texts begin in the other one.
+    rows = [(i, "bako mitu " * 20, "aa") for i in range(20)]
+    rows += [(i, "bako mitu " * 200 + "schrelt ungich " * 4000, "bb") for i in range(20, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs)
+    assert model.languages == ["aa", "bb"]
+    new = spark.createDataFrame([(1, "ungich schrelt ungich"), (2, "mitu bako mitu")], "doc_id long, text string")
+    assert [r.lang_pred for r in predict_language(new, model).orderBy("doc_id").collect()] == ["bb", "aa"]
+
+
+def test_excerpts_reach_from_start_to_end(spark):
+    texts = ["short", "é" * 20_000, "a" + "é" * 20_000 + "z", "".join(chr(0x4e00 + i // 10) for i in range(100_000))]
+    found = [r.x for r in spark.createDataFrame([(t,) for t in texts], "text string").select(
+        excerpts(F.col("text")).alias("x")).collect()]
+    assert found[:2] == texts[:2]
+    assert all(len(x) == 20_019 and x[0] == t[0] and x[-1] == t[-1] for x, t in zip(found[2:], texts[2:]))
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark):
+    docs = spark.createDataFrame([(1, "clean text", None), (2, "é", None), (3, "12 !?", None), (4, None, None), (5, "", None)],
+                                 "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 # All addresses and numbers below are made up.
 @pytest.mark.parametrize("text, kind, source", [
     ("mail ann (at) mail dot org now", "email", "ann (at) mail dot org"),
