@@ -32,8 +32,8 @@ def unescape(text: Column) -> Column:
 
 def text_part(text: Column) -> Column:
     """A message's parts when it is nothing but text."""
-    return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"))).cast(
-        "array<struct<type:string,text:string>>")
+    unset = (F.lit(None).alias(name) for name in ("ref", "width", "height", "seconds", "pages"))
+    return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), *unset)).cast(f"array<{PART}>")
 
 
 def expanded_tokens(part: Column) -> Column:
@@ -82,11 +82,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     null text is empty and a null role is an empty name.  All messages without a
     ``conv_id`` are one conversation.
     """
-    if "parts" in messages.columns:
-        content, attachments = flatten_parts(F.col("parts"))
-    else:
-        content = escape(F.coalesce("text", F.lit("")))
-        attachments = F.array().cast("array<struct<number:int,type:string,ref:string,tokens:bigint>>")
+    content, attachments = flatten_parts(F.col("parts") if "parts" in messages.columns else text_part(F.col("text")))
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit(">"), F.lit("\\g"))
     head = F.concat(F.lit(OPEN), role, F.lit(">"))
     message = messages.select("conv_id", "turn", role.alias("role"), head.alias("head"), content.alias("content"),

@@ -100,6 +100,13 @@ def test_conversations_come_back_whole(spark):
                    2: ([("", "x"), ("a>b", "y"), ("a>b", "y")], "")}
 
 
+def test_texts_are_formatted_as_parts(spark):
+    rows = spark.createDataFrame([(1, 0, "user", FORGED), (1, 1, "assistant", None)],
+                                 "conv_id long, turn long, role string, text string")
+    parts = rows.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("parts"))
+    assert chat.format_conversations(parts).collect() == chat.format_conversations(rows).collect()
+
+
 def test_attachments_become_placeholders(spark):
     part = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
     parts = [("text", "see <", None, None, None, None, None), ("image", None, "a.png", 56, 29, None, None),
