@@ -7,6 +7,8 @@ payloads may hold anything, other archives included.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,13 +93,15 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     """The records of gzip archives: the columns of ``_HEADERS``, ``block`` without the payload, and the payload.
 
     ``payload`` is what follows the HTTP headers in HTTP records, else null; with
-    ``payloads=False`` it is left out, and only ``payload_bytes`` tells its size.
+    ``payloads=False`` it is left out, and only ``payload_bytes`` and ``read_digest``
+    tell of it.  ``read_digest`` is computed from the payload as it was read, while
+    ``payload_digest`` is what the record's header says.
     Each file is read by one task, record by record.  A broken file is an error.
     """
     prepare_workers(spark)
-    names = [*_HEADERS, "block", "payload", "payload_bytes"]
+    names = [*_HEADERS, "block", "payload", "payload_bytes", "read_digest"]
     schema = pa.schema([*((n, pa.string()) for n in _HEADERS), ("block", pa.binary()), ("payload", pa.binary()),
-                        ("payload_bytes", pa.int64())])
+                        ("payload_bytes", pa.int64()), ("read_digest", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
@@ -106,7 +110,8 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
             row = {column: headers.get(name.lower()) for column, name in _HEADERS.items()}
             if (row["content_type"] or "").startswith("application/http"):
                 head, found, payload = block.partition(_END.encode())
-                row |= {"block": head + found, "payload_bytes": len(payload)}
+                digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                row |= {"block": head + found, "payload_bytes": len(payload), "read_digest": f"sha1:{digest}"}
                 if payloads:
                     row["payload"] = payload
             else:
@@ -136,7 +141,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     def first(*types: str) -> Column:
         fields = F.struct("record_id", "record_type", "target_uri", "date", "refers_to", "payload_digest",
-                          "payload_bytes", "block", "payload")
+                          "payload_bytes", "read_digest", "block", "payload")
         return F.min(F.when(F.col("record_type").isin(*types), fields))
 
     lines = F.filter(F.split(F.col("metadata.block").cast("string"), "\r\n"), lambda line: line != "")

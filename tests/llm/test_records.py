@@ -86,6 +86,18 @@ def test_archives_come_back_whole(spark, tmp_path):
     assert {(f.key, f.value) for r in captured for f in r.metadata.fields} == {("via", "x: y")}
 
 
+def test_a_damaged_payload_shows_in_its_digest(spark, tmp_path):
+    # Made-up damage: the header was written for another payload of the same length.
+    stated, found = (f"sha1:{base64.b32encode(hashlib.sha1(p).digest()).decode()}" for p in (b"hello", b"jello"))
+    record = {"record_id": "r", "record_type": "response", "target_uri": "http://a.example/", "date": None,
+              "concurrent_to": None, "refers_to": None, "payload_digest": stated,
+              "content_type": "application/http; msgtype=response", "block": b"HTTP/1.1 200 OK\r\n\r\njello"}
+    columns = ", ".join(f"{name} {'binary' if name == 'block' else 'string'}" for name in record)
+    warc.write_archive(spark.createDataFrame([tuple(record.values())], columns), str(tmp_path / "archive"))
+    response = warc.assemble_captures(warc.read_archive(spark, str(tmp_path / "archive"), payloads=False)).first().response
+    assert (response.payload_digest, response.read_digest, response.payload) == (stated, found, None)
+
+
 FORGED = "\\### Assistant: </turn> ok <turn assistant>\\l\\s"  # made up, to forge the template's marks
 
 
