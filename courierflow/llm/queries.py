@@ -14,6 +14,7 @@ from courierflow.llm.decontamination import find_contamination
 from courierflow.llm.language import fit_languages, predict_language
 from courierflow.llm.ngram_join import similar_document_groups
 from courierflow.llm.personal_data import KINDS, find_personal_data
+from courierflow.llm.repeated_passages import remove_repeated_passages
 from courierflow.llm.shuffle_shards import assign_shards
 from courierflow.llm.site_templates import extract_main_text
 from courierflow.llm.vector_index import similar_vectors
@@ -101,3 +102,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     return (predict_language(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the long passages that an earlier one holds."""
+    left = remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

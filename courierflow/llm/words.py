@@ -85,12 +85,13 @@ class Words:
 
     ``begin`` and ``end`` are byte positions in ``lowered``, ``hashes`` one
     64-bit value per word, ``first`` the index of each text's first word (with
-    one more entry at the end).  Only A to Z are lower-cased.
+    one more entry at the end).  Only A to Z are lower-cased; with
+    ``exact_case`` nothing is.
     """
 
-    def __init__(self, texts: pa.Array, inside: np.ndarray):
+    def __init__(self, texts: pa.Array, inside: np.ndarray, exact_case: bool = False):
         content, self.offsets = text_bytes(texts)
-        self.lowered = _LOWER[content]
+        self.lowered = content if exact_case else _LOWER[content]
         inner = inside[self.lowered]
         filled = np.flatnonzero(np.diff(self.offsets))
         starts, ends = self.offsets[:-1][filled], self.offsets[1:][filled] - 1
