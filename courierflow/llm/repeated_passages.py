@@ -6,7 +6,8 @@ places: runs of 20 words are hashed only where the word's number modulo 31 lies
 in a difference cover.  Any two residues have a common offset into the cover,
 so texts that share 50 words hold an equal 20-word run at such a place within
 them.  Only passages around anchors that several documents hold are then hashed
-in full and compared, which settles how far each match extends.
+in full and compared, which settles how far each match extends.  Of equal texts only
+the first is compared; all of the others goes.
 
 All grouping is by minimum or count and all joins are on hashes or ids, so a
 passage that very many documents share is no burden to one task.
@@ -119,10 +120,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
                 words = Words(texts, NOT_SPACE, exact_case=True)
                 start, passage = words.windows(length)
                 repeated = start[_among(words, start, passage, *_listed(batch.column("_hashes"), begin, end))]
-                gone = _covered(repeated, length, len(words.hashes))
+                copy = batch.column("_copy")[begin:end].to_numpy(zero_copy_only=False) & (words.counts >= length)
+                gone = _covered(repeated, length, len(words.hashes)) | np.repeat(copy, words.counts)
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 columns = [batch.column(name)[begin:end] for name in names]
-                if len(repeated):
+                if removed.any():
                     columns[names.index("text")] = _without(texts, words, gone, removed)
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(words.counts.astype(np.int64)), pa.array(removed.astype(np.int64))],
@@ -131,19 +133,26 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> Da
     def hashes_of(name: str) -> T.StructType:
         return T.StructType([T.StructField("doc_id", id_type), T.StructField(name, T.LongType())])
 
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.md5("text").alias("copy"))
+    originals = texts.groupBy("copy").agg(F.min("doc_id").alias("_first"))
+    copies = texts.join(originals, "copy").where("doc_id > _first").select("doc_id", F.lit(None).cast("bigint"), "copy")
+
     def with_hashes(rows: DataFrame, name: str) -> DataFrame:
         # Both uses have the same left side, so the texts are shuffled once.
-        return docs.join(rows.groupBy("doc_id").agg(F.collect_list(name).alias("_hashes")), "doc_id", "left")
+        marks = rows.select("doc_id", F.col(name).alias("hash"), F.lit(None).cast("string").alias("copy")).union(copies)
+        lists = marks.groupBy("doc_id").agg(F.collect_list("hash").alias("_hashes"), F.collect_set("copy").alias("_copies"))
+        copy = F.coalesce(F.array_contains("_copies", F.md5("text")), F.lit(False))
+        return docs.join(lists, "doc_id", "left").withColumn("_copy", copy).select(*names, "_hashes", "_copy")
 
     anchors = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
                .mapInArrow(anchor_rows, hashes_of("anchor")))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    passages = with_hashes(anchors.join(shared, "anchor"), "anchor").mapInArrow(passage_rows, hashes_of("passage"))
-    first = passages.groupBy("passage").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
-    later = passages.join(first.where("_first < _last"), "passage").where("doc_id > _first")
+    passages = (with_hashes(anchors.join(shared, "anchor"), "anchor").where("not _copy")
+                .mapInArrow(passage_rows, hashes_of("passage")))
+    first = passages.groupBy("passage").agg(F.min("doc_id").alias("_first"))
+    later = passages.join(first, "passage").where("doc_id > _first")
     added = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return (with_hashes(later, "passage").select(*names, "_hashes")
-            .mapInArrow(cut, T.StructType(docs.schema.fields + added.fields)))
+    return with_hashes(later, "passage").mapInArrow(cut, T.StructType(docs.schema.fields + added.fields))
 
 
 def _without(texts: pa.Array, words: Words, gone: np.ndarray, removed: np.ndarray) -> pa.Array:

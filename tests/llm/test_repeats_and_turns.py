@@ -67,9 +67,10 @@ def test_repeated_passages_equal_lookup_of_every_passage(spark, length):
 
 def test_passages_of_documents_without_or_with_equal_ids(spark):
     text = " ".join(map(str, range(60)))
-    rows = [(None, text), (None, text), (3, text), (3, text), (4, "new " + text)]
+    rows = [(None, text), (None, text), (3, text), (3, text), (4, "new " + text), (4, text), (4, "other")]
     found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, text), (0, text), (3, text), (3, text), (4, "new ")]
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [
+        (0, text), (0, text), (3, text), (3, text), (4, ""), (4, "new "), (4, "other")]
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
