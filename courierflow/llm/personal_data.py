@@ -42,14 +42,20 @@ _HIDDEN = "\xad\u200b\u200c\u200d\u2060\ufeff"
 
 _SPELLED = "|".join(_DIGITS)
 _ALIKE = re.escape("".join(_LOOK_ALIKES))
-_BARE_AT = r"(?<=\w)\s+at\s+(?=[\w-]+\s+dot\s+\w)"
+_BARE_AT = r"(?<=\w)\s++at\s++(?=[\w-]++\s++dot\s++\w)"
+# White space before a bracket is taken from its first character only, so long runs of it are read once.
+_BRACKET = r"(?:(?<!\s)\s++)?[\[({<]\s*+"
+# Ends of domains that aren't also everyday words: what tells an address from "look at this dot here".
+_TOP_LEVEL = set("com org net edu gov mil info biz io ai app dev co uk de fr es nl eu ca au ch br cn jp kr mx pl pt "
+                 "ru se fi dk cz ie nz za".split())
 # Case counts for look-alikes, and only ASCII letters spell digits: each match must be a key of its table.
 _TOKEN = re.compile(
     rf"(?P<hidden>[{_HIDDEN}]+)|(?P<alike>(?-i:[{_ALIKE}]))"
-    rf"|(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|{_BARE_AT})"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w))"
-    rf"|(?P<plus>\bplus\s+(?=(?:{_SPELLED}|[0-9])\b))"
+    rf"|(?P<at>{_BRACKET}(?:at|@)\s*+[\])}}>]\s*+|{_BARE_AT})"
+    rf"|(?P<dot>{_BRACKET}(?:dot|\.)\s*+[\])}}>]\s*+|(?<=\w)\s++dot\s++(?=\w))"
+    rf"|(?P<plus>\bplus\s++(?=(?:{_SPELLED}|[0-9])\b))"
     rf"|\b(?P<digit>(?a:{_SPELLED}))\b(?P<gap>[\s,-]*(?=(?:{_SPELLED}|[0-9])\b))?", re.I)
+_SPOKEN_AT = re.compile(r"\w\s+at\s+\w(?!.*[\[({<])", re.I | re.S)
 _SPACE = r"[\s\x0b\x1c-\x1f\x85\pZ]*"
 #: Texts without any of these need no normalised copy: it holds for every text in which ``_TOKEN`` is found.
 _DISGUISE = (rf"[{_HIDDEN}{_ALIKE}]|(?i:[\[({{<]{_SPACE}(?:at|@|dot|\.){_SPACE}[\])}}>]"
@@ -111,7 +117,10 @@ def disguised_spans(text: str, plain: list[tuple[int, int, str]]) -> list[tuple[
     found = []
     for start, end, kind in plain_spans(clean):
         span = (starts[start], ends[end - 1], kind)
-        if text[span[0]:span[1]] != clean[start:end] and all(b <= span[0] or a >= span[1] for a, b, _ in plain):
+        source = text[span[0]:span[1]]
+        if kind == "email" and _SPOKEN_AT.search(source) and clean[:end].rpartition(".")[2].lower() not in _TOP_LEVEL:
+            continue
+        if source != clean[start:end] and all(b <= span[0] or a >= span[1] for a, b, _ in plain):
             found.append(span)
     return found
 

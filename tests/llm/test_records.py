@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 import math
 import random
 
@@ -50,12 +51,34 @@ def test_a_box_on_few_pages_of_a_large_host_is_cut(spark, limit):
     ("<nav>Menu</nav><article><h1>T</h1><p>a  <b>b</b>c<p>d<br>e</article><footer>f</footer>", "T\na bc\nd\ne"),
     ("<script>var a='</p><p>x';</script><style>p{}</style><p>x &lt;b&gt; y", "x <b> y"),
     ("<article>a<div class='comments'>no</div><!-- <p>no</p> --><aside>no</aside>b</article><p>no", "a\nb"),
-    ("no markup", "no markup"), ("</div></p>a<", "a<"), ("<p title='a>b'>c</p>", "c"),
+    ("no markup", "no markup"), ("</div></p>a<", "a<"), ("<p title='a>b'>c</p>", "c"), ("<a href='x''>c</a>", "c"),
+    ("<div class='has-sidebar'><p>Body text</p></div>", "Body text"), ("<p>a<div class='no-sidebar post'>b</div>", "a\nb"),
+    ("<article><header class='entry-header'><h1>Title</h1></header>a</article>", "Title\na"),
+    ("<form id=page class=login><div class='sidebar'>no</div><article>a</article></form>", "a"),
+    ("<div class='header'><h1>Title</h1></div><p>a", "Title\na"), ("<p>a</p><b class=\"x", "a"), ("a<!DOCTYPE", "a"),
 ])
 def test_main_text_of_odd_markup(source, text):
     assert main_text(source, set()) == text
 
 
+@pytest.mark.parametrize("piece", ["<b \"a\" ", "<b x=\"a\" ", "<!", "<b x='", "<i><b>", "</u><b>", "<b =  ", "<script "])
+def test_long_broken_markup_is_read_once(piece):
+    started = time.process_time()
+    main_text("<p>a</p>" + piece * 50_000, set())
+    assert time.process_time() - started < 5
+
+
+def test_counted_templates_alone_remove_menus_and_boxes(spark):
+    menu = "<nav><ul><li><a href='/'>Home</a></li></ul></nav><div class=ad>Buy now</div>"
+    foot = "<footer>Since 1999</footer></body>"
+    pages = [(i, "http://a.example/p", "h", f"<body>{menu}<div><h1>Title {i}</h1><p>Text {i}</p></div>{foot}") for i in range(6)]
+    pages.append((6, "http://b.example/", "h", f"<body>{menu}<p>Alone</p>{foot}"))
+    found = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, host string, html string"), by_name=False)
+    assert found.columns == ["page_id", "url", "host", "text"]
+    assert {r.page_id: r.text for r in found.collect()} == {
+        **{i: f"Title {i}\nText {i}" for i in range(6)}, 6: "Home\nBuy now\nAlone\nSince 1999"}
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     # Made-up payloads; one holds an archive's own marks.
     payloads = [b"", b"", "é".encode() * 3000, b"WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.", b"same", b"same", b"same"]

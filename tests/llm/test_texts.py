@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import pytest
 import tiktoken
@@ -195,6 +196,18 @@ def test_disguises_are_found_where_they_stand(text, kind, source):
     assert [(text[a:b], k) for a, b, k in personal_data.disguised_spans(text, plain)] == [(source, kind)]
 
 
+@pytest.mark.parametrize("text", ["look at this dot here", "Meet me at noon dot We talk", "one at a time dot"])
+def test_everyday_words_are_no_address(text):
+    assert personal_data.disguised_spans(text, []) == []
+
+
+@pytest.mark.parametrize("piece", [" ", "one ", "( ", " at ", "\n dot", "plus  ", "a-"])
+def test_long_runs_are_read_once(piece):
+    started = time.process_time()
+    personal_data.disguised_spans("one" + piece * (1_000_000 // len(piece)) + "x", [])
+    assert time.process_time() - started < 10
+
+
 def test_one_disguise_is_enough(spark):
     # Made-up addresses and numbers; the last texts hold none, but letters whose other case is a look-alike or spells a digit.
     sources = {"john@gmail dot com": "email", "192 dot 168 dot 1 dot 10": "ip", "+1 555 867 five three zero nine": "phone",
