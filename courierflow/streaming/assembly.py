@@ -1,24 +1,24 @@
 """Streaming order assembly with per-order state (``applyInPandasWithState``).
 
-The stateful function keeps, per order_id, the same open state as the batch
-fold in :mod:`courierflow.operators.assembly`: the held placed record's
-attributes and the greatest event time per status among placed, picked and
-delivered, plus the number of records held and of completions so far.  Within
-a micro-batch an order's records are folded in arrival order; batches arrive
-in broker order.  A completed order is emitted and its open statuses cleared;
-only the completion counter stays, so a replay is numbered 2, 3, ...
-
-State idle for the timeout (two hours of processing time by default) is
-removed without a completion; an eviction notice is emitted with
-``kind = 'evicted'`` so operators can audit it, and the completion sinks keep
-only ``kind = 'completed'``.  No watermark is used, so no record is dropped
-for lateness.  Distance, durations and the late flag are column expressions
-applied after the stateful step, shared with the batch jobs.
+The job folds an order's status records as the batch job in
+:mod:`courierflow.operators.assembly` does, but remembers between micro-batches
+where each order stands: the latest record of each stage that counts, how many
+records came, and how often the order was completed.  Records travel to Python and
+back as JSON text, one column instead of a dozen, because the cost of a call for
+one order lies in its columns.
+
+An order without news for the idle timeout loses its open records, and an
+``expired`` update says what they were; the lake takes ``completed`` ones only.
+The number of completions is remembered longer, so that a replay hours later is
+still counted as the second.  No watermark is used, so no record is dropped for
+lateness.  Distance, durations and the late flag are column expressions shared
+with the batch jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,115 +26,90 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from courierflow.functions.timing import delivery_metrics, utc_date
-from courierflow.operators.assembly import PLACED_ATTRS, assembly_input
+from courierflow.operators.assembly import ASSEMBLY_STATUSES, COMPLETION_TYPE, PLACED_ATTRS, assembly_input
 from courierflow.operators.events import ARRIVAL, decode_events
 from courierflow.schemas import COMPLETED_ORDER_COLUMNS
 
 DEFAULT_TIMEOUT = "2 hours"
+#: How long completions are counted on after an order's last record.
+REMEMBERED = "7 days"
 
-STATE_SCHEMA = (
-    "restaurant_id string, driver_id string, city string, restaurant_lat double, restaurant_lon double, "
-    "delivery_lat double, delivery_lon double, t_placed timestamp, t_picked timestamp, "
-    "t_delivered timestamp, held long, completions int")
-OUTPUT_SCHEMA = (
-    "kind string, order_id string, completion_no int, restaurant_id string, driver_id string, city string, "
-    "restaurant_lat double, restaurant_lon double, delivery_lat double, delivery_lon double, "
-    "time_ordered timestamp, time_picked timestamp, time_delivered timestamp, events_held long")
-_OUT_COLS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-_EMPTY = dict.fromkeys(PLACED_ATTRS) | {"t_placed": None, "t_picked": None, "t_delivered": None, "held": 0}
-_SLOT = {"placed": "t_placed", "picked": "t_picked", "delivered": "t_delivered"}
+_ORDER = ", ".join(f"{field.name}: {field.dataType.simpleString()}" for field in COMPLETION_TYPE if field.name in PLACED_ATTRS)
+#: What a stateful call returns: times are microseconds since 1970.
+_UPDATE = (f"kind string, number int, records bigint, stages struct<placed: struct<time: bigint, order: struct<{_ORDER}>>, "
+           "picked: struct<time: bigint>, delivered: struct<time: bigint>>")
 
 
-def _duration_ms(text: str) -> int:
+def _milliseconds(text: str) -> int:
     amount, unit = text.split()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.rstrip("s")]
-    return int(float(amount) * scale)
+    return int(float(amount) * {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit.rstrip("s")])
 
 
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+def order_tracker(timeout: str | None = DEFAULT_TIMEOUT, remembered: str = REMEMBERED) -> Callable:
+    """The stateful function: one order's records of one micro-batch in, its updates out.
 
+    Without a ``timeout`` nothing is ever forgotten.
+    """
+    idle_ms = _milliseconds(timeout) if timeout else None
+    remembered_ms = _milliseconds(remembered)
 
-def make_fold(timeout: str | None = DEFAULT_TIMEOUT):
-    """The stateful function for ``applyInPandasWithState`` with the given idle timeout; None keeps state for good.
+    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        standing = json.loads(state.get[0]) if state.exists else {"stages": {}, "records": 0, "number": 0}
+        updates = []
 
-    Each call sees one order's records of one micro-batch.  Rows leave pandas
-    in one conversion and the fold works on plain lists, so per-order cost is
-    not dominated by pandas calls.
-    """
-    timeout_ms = _duration_ms(timeout) if timeout else None
+        def tell(kind: str) -> None:
+            updates.append(json.dumps({"kind": kind, **standing}))
+            standing.update(stages={}, records=0)
 
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_id = key[0]
         if state.hasTimedOut:
-            held = dict(zip(STATE_SCHEMA_NAMES, state.get))
-            state.remove()
-            if held["held"]:
-                yield _frame([{
-                    "kind": "evicted", "order_id": order_id, "completion_no": held["completions"],
-                    **{a: held[a] for a in PLACED_ATTRS},
-                    "time_ordered": held["t_placed"], "time_picked": held["t_picked"],
-                    "time_delivered": held["t_delivered"], "events_held": held["held"]}])
-            return
-        records = []
-        for pdf in batches:
-            pos = [pdf.columns.get_loc(c) for c in _INPUT_COLS]
-            records.extend([row[p] for p in pos] for row in pdf.to_numpy(dtype=object).tolist())
-        records.sort(key=lambda r: (r[0], r[1], r[2]))  # arrival order
-        if state.exists:
-            s = dict(zip(STATE_SCHEMA_NAMES, state.get))
-            completions = s.pop("completions")
+            if standing["records"]:
+                tell("expired")
+            else:
+                standing["number"] = 0
         else:
-            s, completions = dict(_EMPTY), 0
-        out = []
-        for r in records:
-            status, t = r[3], r[4]
-            slot = _SLOT[status]
-            if s[slot] is None or t >= s[slot]:
-                s[slot] = t
-                if status == "placed":
-                    for j, a in enumerate(PLACED_ATTRS):
-                        s[a] = _none(r[5 + j])
-            s["held"] += 1
-            if s["t_placed"] is not None and s["t_picked"] is not None and s["t_delivered"] is not None:
-                completions += 1
-                out.append({"kind": "completed", "order_id": order_id, "completion_no": completions,
-                            **{a: s[a] for a in PLACED_ATTRS}, "time_ordered": s["t_placed"],
-                            "time_picked": s["t_picked"], "time_delivered": s["t_delivered"],
-                            "events_held": s["held"]})
-                s = dict(_EMPTY)
-        state.update(tuple(s[c] for c in STATE_SCHEMA_NAMES[:-1]) + (completions,))
-        if timeout_ms:
-            state.setTimeoutDuration(timeout_ms)
-        if out:
-            yield _frame(out)
-
-    return fold
-
-
-_INPUT_COLS = ["broker_time", "topic_partition", "msg_offset", "status", "event_time", *PLACED_ATTRS]
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    # One object block: far cheaper to build per order than one typed column each;
-    # Arrow applies the output schema's types on the way back.
-    return pd.DataFrame([[r[c] for c in _OUT_COLS] for r in rows], columns=_OUT_COLS, dtype=object)
-
-
-STATE_SCHEMA_NAMES = [c.split()[0] for c in STATE_SCHEMA.split(", ")]
-
-
-def assembly_updates(topic_stream: DataFrame, timeout: str | None = DEFAULT_TIMEOUT) -> DataFrame:
-    """Completion and eviction rows from a (streaming) DataFrame of broker records.
-
-    Without a ``timeout`` no state expires: a backlog can take longer to read than
-    live orders may stay idle.
+            for record in sorted((json.loads(text) for batch in batches for text in batch["record"]),
+                                 key=lambda record: record["arrival"]):
+                latest = standing["stages"].get(record["status"])
+                if latest is None or record["time"] >= latest["time"]:
+                    standing["stages"][record["status"]] = {name: record[name] for name in ("time", "order") if name in record}
+                standing["records"] += 1
+                if len(standing["stages"]) == len(ASSEMBLY_STATUSES):
+                    standing["number"] += 1
+                    tell("completed")
+        if standing["records"] or standing["number"]:
+            state.update((json.dumps(standing),))
+            if idle_ms:
+                state.setTimeoutDuration(idle_ms if standing["records"] else max(idle_ms, remembered_ms))
+        else:
+            state.remove()
+        if updates:
+            yield pd.DataFrame({"order_id": key[0], "update": updates})
+
+    return track
+
+
+def assembly_updates(topic_stream: DataFrame, timeout: str | None = DEFAULT_TIMEOUT,
+                     remembered: str = REMEMBERED) -> DataFrame:
+    """Completed and expired orders from a (streaming) DataFrame of broker records.
+
+    Columns: ``kind``, ``order_id``, ``completion_no``, the placed record's
+    attributes, the three times and ``events_held``.  Without a ``timeout`` no state
+    expires: a backlog can take longer to read than live orders may stay idle.
     """
-    inputs = assembly_input(decode_events(topic_stream)).select(
-        "order_id", *ARRIVAL, "status", "event_time", *PLACED_ATTRS)
-    return inputs.groupBy("order_id").applyInPandasWithState(
-        make_fold(timeout), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+    placed = F.when(F.col("status") == "placed", F.struct(*PLACED_ATTRS))
+    record = F.struct(F.array(F.unix_micros(ARRIVAL[0]), *(F.col(c).cast("bigint") for c in ARRIVAL[1:])).alias("arrival"),
+                      "status", F.unix_micros("event_time").alias("time"), placed.alias("order"))
+    records = assembly_input(decode_events(topic_stream)).select("order_id", F.to_json(record).alias("record"))
+    told = records.groupBy("order_id").applyInPandasWithState(
+        order_tracker(timeout, remembered), "order_id string, update string", "standing string", "append",
         GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout)
+    update = told.select("order_id", F.from_json("update", _UPDATE).alias("u"))
+    return update.select(
+        "u.kind", "order_id", F.col("u.number").alias("completion_no"),
+        *(F.col(f"u.stages.placed.order.{name}").alias(name) for name in PLACED_ATTRS),
+        *(F.timestamp_micros(F.col(f"u.stages.{stage}.time")).alias(name)
+          for stage, name in zip(ASSEMBLY_STATUSES, ("time_ordered", "time_picked", "time_delivered"))),
+        F.col("u.records").alias("events_held"))
 
 
 def completions(updates: DataFrame) -> DataFrame:
@@ -145,8 +120,8 @@ def completions(updates: DataFrame) -> DataFrame:
 
 
 def evictions(updates: DataFrame) -> DataFrame:
-    """Orders whose open state expired: what it held and how many records."""
-    return (updates.filter(F.col("kind") == "evicted")
+    """Orders whose open records expired: which stages they had reached and how many records came."""
+    return (updates.filter(F.col("kind") == "expired")
             .select("order_id", F.col("time_ordered").isNotNull().alias("has_placed"),
                     F.col("time_picked").isNotNull().alias("has_picked"),
                     F.col("time_delivered").isNotNull().alias("has_delivered"),

@@ -4,8 +4,9 @@ Sources: a Kafka topic (``source="kafka"``) or a landing folder of archived
 broker records (Parquet files in the topic layout) read as a file stream.
 Sinks: the lake (native Parquet file sink, exactly-once through its
 checkpoint and metadata log, partitioned by order_date and city) and a
-monitor sink (console, untruncated, by default).  Each query has its own
-checkpoint folder; offsets and state survive a stop and restart.
+monitor (console, untruncated, by default).  The monitor and the rollup read what
+the lake has committed, so orders are assembled once, whatever watches them.  Each
+query has its own checkpoint folder; offsets and state survive a stop and restart.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from courierflow.operators.assembly import COMPLETION_TYPE
 from courierflow.schemas import TOPIC_SCHEMA
 from courierflow.session import ship_package
 from courierflow.sources.lake import city_of_folder, folder_city
@@ -23,6 +26,8 @@ from courierflow.sources.topic import from_kafka
 from courierflow.streaming import assembly
 
 LAKE_PARTITIONS = ["order_date", "city"]
+#: How long an order may stay idle while a backlog is read.
+BACKLOG_TIMEOUT = "2 days"
 
 
 def read_topic_stream(spark: SparkSession, source: str, location: str, starting_offsets: str = "earliest",
@@ -38,49 +43,64 @@ def read_topic_stream(spark: SparkSession, source: str, location: str, starting_
     return reader.parquet(location)
 
 
-def start_assembly(updates: DataFrame, lake_path: str, checkpoint_dir: str, monitor: str | None = "console",
-                   available_now: bool = False, processing_time: str | None = None,
-                   monitor_path: str | None = None) -> list:
-    """Start the lake query (and optionally the monitor query) over assembly updates.
+def _start(writer: DataStreamWriter, available_now: bool, processing_time: str | None = None) -> StreamingQuery:
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-    The monitor shows every update, completions and evictions; ``monitor`` is
-    a sink format (console, memory, or parquet with ``monitor_path``).
-    """
+
+def start_assembly(updates: DataFrame, lake_path: str, checkpoint_dir: str, available_now: bool = False,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Append the completed orders among assembly updates to the lake."""
     done = assembly.completions(updates).withColumn("city", folder_city(F.col("city")))
-    lake_writer = (done.writeStream.format("parquet").option("path", lake_path)
-                   .option("checkpointLocation", f"{checkpoint_dir}/lake")
-                   .partitionBy(*LAKE_PARTITIONS).outputMode("append"))
-    writers = [lake_writer]
-    if monitor:
-        mon = (updates.writeStream.format(monitor).option("checkpointLocation", f"{checkpoint_dir}/monitor")
-               .outputMode("append"))
-        if monitor == "console":
-            mon = mon.option("truncate", False)
-        if monitor_path:
-            mon = mon.option("path", monitor_path)
-        if monitor == "memory":
-            mon = mon.queryName(f"assembly_monitor_{abs(hash(checkpoint_dir)) % 10**8}")
-        writers.append(mon)
-    queries = []
-    for w in writers:
-        if available_now:
-            w = w.trigger(availableNow=True)
-        elif processing_time:
-            w = w.trigger(processingTime=processing_time)
-        queries.append(w.start())
-    return queries
+    writer = (done.writeStream.format("parquet").option("path", lake_path)
+              .option("checkpointLocation", f"{checkpoint_dir}/lake")
+              .partitionBy(*LAKE_PARTITIONS).outputMode("append"))
+    return _start(writer, available_now, processing_time)
+
+
+def start_monitor(spark: SparkSession, lake_path: str, checkpoint_dir: str, sink: str = "console",
+                  path: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Show every completed order once it is in the lake; ``sink`` is console, or parquet with a ``path``."""
+    writer = (stream_lake_completions(spark, lake_path).writeStream.format(sink).outputMode("append")
+              .option("checkpointLocation", f"{checkpoint_dir}/monitor"))
+    if sink == "console":
+        writer = writer.option("truncate", False)
+    if path:
+        writer = writer.option("path", path)
+    return _start(writer, available_now)
+
+
+def start_update_log(updates: DataFrame, log_path: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Append all assembly updates to a Parquet log, expired orders included, to audit the idle timeout."""
+    writer = (updates.writeStream.format("parquet").option("path", log_path)
+              .option("checkpointLocation", f"{checkpoint_dir}/updates").outputMode("append"))
+    return _start(writer, available_now)
 
 
 def run_order_assembly(spark: SparkSession, source: str, location: str, lake_path: str, checkpoint_dir: str,
                        starting_offsets: str = "latest", topic: str = "order-events",
-                       timeout: str | None = assembly.DEFAULT_TIMEOUT, monitor: str | None = "console") -> None:
+                       timeout: str = assembly.DEFAULT_TIMEOUT, monitor: str | None = "console",
+                       monitor_path: str | None = None) -> None:
     """The live job: assemble orders from the topic into the lake, with a monitor, until stopped or failed.
 
-    ``starting_offsets`` counts for the first start only; later ones go on from the checkpoint.
+    ``starting_offsets`` counts for the first start only; later ones go on from the
+    checkpoint.  What has piled up by then is read first, with a longer idle timeout,
+    so that no order expires because the job is behind.
     """
     ship_package(spark)
-    updates = assembly.assembly_updates(read_topic_stream(spark, source, location, starting_offsets, topic), timeout)
-    start_assembly(updates, lake_path, checkpoint_dir, monitor=monitor)
+
+    def start(idle: str, available_now: bool) -> StreamingQuery:
+        records = read_topic_stream(spark, source, location, starting_offsets, topic,
+                                    max_files_per_trigger=1 if source == "files" else None)
+        return start_assembly(assembly.assembly_updates(records, idle), lake_path, checkpoint_dir, available_now)
+
+    run_until_read([start(BACKLOG_TIMEOUT, True)])
+    start(timeout, False)
+    if monitor:
+        start_monitor(spark, lake_path, checkpoint_dir, monitor, monitor_path)
     spark.streams.awaitAnyTermination()
 
 
@@ -111,9 +131,16 @@ def read_lake_completions(spark: SparkSession, lake_path: str) -> DataFrame:
     return with_exact_city(spark.read.schema(completion_schema(spark)).parquet(lake_path))
 
 
+def stream_lake_completions(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The lake's completed orders as a stream: each batch that assembly commits, once."""
+    return with_exact_city(spark.readStream.schema(completion_schema(spark)).parquet(lake_path))
+
+
 def completion_schema(spark: SparkSession) -> StructType:
     """Columns of the completions lake, as assembly writes them."""
-    updates = spark.createDataFrame([], assembly.OUTPUT_SCHEMA)
+    updates = spark.createDataFrame([], StructType([
+        StructField("kind", StringType()), StructField("order_id", StringType()),
+        StructField("completion_no", IntegerType()), *COMPLETION_TYPE]))
     return assembly.completions(updates).schema
 
 
@@ -137,24 +164,21 @@ def hourly_rollup(completed: DataFrame) -> DataFrame:
 
 
 def start_hourly_rollup(spark: SparkSession, lake_path: str, rollup_path: str, checkpoint_dir: str,
-                        available_now: bool = False):
+                        available_now: bool = False) -> StreamingQuery:
     """Stream the lake's completions into an hourly rollup table, updated batch by batch.
 
     Each micro-batch's updated rows are written under ``batch_id=<n>`` (an
     overwrite per batch id, so a retried batch is idempotent); the current
     rollup is the latest row per key, see :func:`read_hourly_rollup`.
     """
-    completed = with_exact_city(spark.readStream.schema(completion_schema(spark)).parquet(lake_path))
-    rollup = hourly_rollup(completed)
+    rollup = hourly_rollup(stream_lake_completions(spark, lake_path))
 
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{rollup_path}/batch_id={batch_id}")
 
-    w = (rollup.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", f"{checkpoint_dir}/rollup"))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    writer = (rollup.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", f"{checkpoint_dir}/rollup"))
+    return _start(writer, available_now)
 
 
 def read_hourly_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:

@@ -1,53 +1,61 @@
-"""The streaming assembly agrees with the batch fold and evicts idle orders."""
+"""The streaming assembly agrees with the batch fold, whatever its batches, and forgets idle orders."""
 
-import datetime as dt
+import time
 
-from courierflow.operators import assembly, events
+import pytest
+
+from courierflow.operators import assembly
 from courierflow.session import ship_package
-from courierflow.sources.landing import land_segment
-from courierflow.streaming import assembly as sa
-from courierflow.streaming.jobs import bounded_run, read_topic_stream, run_until_read, start_assembly
+from courierflow.sources.landing import land_in_broker_order
+from courierflow.sources.topic import read_topic_archive
+from courierflow.streaming import assembly as live
+from courierflow.streaming.jobs import (
+    bounded_run, read_lake_completions, read_topic_stream, run_until_read, start_update_log,
+)
 from courierflow.streaming.replay import replay_topic
 from tests.test_events import payload, topic
 
 
-def test_stream_equals_batch_fold(spark, small_dir, tmp_path):
-    from courierflow.sources.topic import read_topic_archive
-    from courierflow.streaming.jobs import read_lake_completions
+def rows(df):
+    return sorted(map(repr, df.select(sorted(df.columns)).collect()))
+
 
+@pytest.mark.parametrize("options", [{"slices": 1}, {"slices": 12}, {"stop_part_way": True, "idle_restarts": 1}])
+def test_stream_equals_batch_fold(spark, small_dir, tmp_path, options):
     path = f"{small_dir}/order_events.parquet"
-    paths = replay_topic(spark, path, str(tmp_path / "stream"), segments=3, extra_restarts=1)
-    got = read_lake_completions(spark, paths["lake"]).drop("order_date")
-    want = assembly.assemble_from_topic(read_topic_archive(spark, path))
-    norm = lambda df: sorted(map(repr, df.select(sorted(df.columns)).collect()))
-    assert norm(got) == norm(want)
+    paths = replay_topic(spark, path, str(tmp_path / "stream"), **options)
+    lake = read_lake_completions(spark, paths["lake"])
+    assert rows(lake.drop("order_date")) == rows(assembly.assemble_from_topic(read_topic_archive(spark, path)))
+    assert rows(spark.read.parquet(paths["monitor"])) == rows(lake)
+
 
+def test_slices_are_read_in_broker_order(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land_in_broker_order(topic(spark, [payload(str(i), "placed", 99 - i) for i in range(100)]).repartition(7), landing, 5)
+    files = sorted((tmp_path / "landing").glob("*.parquet"), key=lambda file: file.stat().st_mtime_ns)
+    offsets = [[r.msg_offset for r in spark.read.parquet(str(file)).collect()] for file in files]
+    assert len(files) == 5 and sum(offsets, []) == list(range(100))
 
-def test_idle_orders_are_evicted(spark, tmp_path):
-    import time
 
+def test_idle_orders_are_forgotten_but_completions_are_counted_on(spark, tmp_path):
     ship_package(spark)
-    landing, lake, ckpt = str(tmp_path / "landing"), str(tmp_path / "lake"), str(tmp_path / "ckpt")
-    first = topic(spark, [payload("A", "placed", 0), payload("B", "placed", 0)])
-    # A later batch without A or B: their expired state is evicted here.
-    middle = topic(spark, [payload("C", "placed", 1)])
-    second = topic(spark, [payload("B", "picked", 5), payload("B", "delivered", 9),
-                           payload("A", "picked", 5), payload("A", "delivered", 9)])
-
-    def run(timeout):
-        updates = sa.assembly_updates(read_topic_stream(spark, "files", landing), timeout)
-        run_until_read(start_assembly(updates, lake, ckpt, monitor="parquet", available_now=True,
-                                      monitor_path=str(tmp_path / "monitor")))
+    landing, log = str(tmp_path / "landing"), str(tmp_path / "log")
+
+    def run(*payloads):
+        land_in_broker_order(topic(spark, list(payloads)), landing, 1)
+        updates = live.assembly_updates(read_topic_stream(spark, "files", landing), "2 seconds")
+        run_until_read([start_update_log(updates, log, str(tmp_path / "checkpoint"), available_now=True)])
+
+    def all_of(order):
+        return [payload(order, status, minute) for minute, status in enumerate(["placed", "picked", "delivered"])]
 
     with bounded_run(spark):
-        land_segment(first, landing)
-        run("2 seconds")
+        run(payload("A", "placed", 0), *all_of("B"))
         time.sleep(4)
-        land_segment(middle, landing)
-        run("2 seconds")
-        land_segment(second, landing)
-        run("2 seconds")
-    # No completion reached the lake: it holds no data files.
-    assert not list((tmp_path / "lake").rglob("*.parquet"))
-    evicted = {r.order_id for r in sa.evictions(spark.read.parquet(str(tmp_path / "monitor"))).collect()}
-    assert {"A", "B"} <= evicted  # C may expire too once the last run starts
+        run(payload("C", "placed", 1))  # a batch without A, in which it expires
+        run(payload("A", "picked", 5), payload("A", "delivered", 9), *all_of("B"))
+    told = spark.read.parquet(log)
+    assert sorted((r.order_id, r.completion_no) for r in told.where("kind = 'completed'").collect()) == [("B", 1), ("B", 2)]
+    expired = {r.order_id: r for r in live.evictions(told).collect()}
+    assert "A" in expired and "B" not in expired  # C may expire too once the last run starts
+    assert (expired["A"].has_placed, expired["A"].has_picked, expired["A"].events_held) == (True, False, 1)
