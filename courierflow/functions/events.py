@@ -5,32 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courierflow.schemas import EVENT_KEYS, EVENT_PAYLOAD_SCHEMA, STATUS_SEQUENCE
+from courierflow.schemas import EVENT_KEYS, STATUS_SEQUENCE
 
 # Event times are zone-less ISO-8601 text with whole seconds, meant as UTC.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def payload_text(col: str = "payload") -> Column:
-    """The payload bytes as UTF-8 text."""
-    return F.col(col).cast("string")
+def parsed_object(payload: Column) -> Column:
+    """One row per record with the payload's keys and values as text; null unless it is one JSON object alone.
 
-
-def payload_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object; null when the text is null, not JSON, or not one object alone.
-
-    The parser stops at the end of the first object.  Inside an array and inside an
-    object the text must be the only value, which rules out anything behind it.
+    The parser stops at the end of the first value, so the text is set between marks
+    of its own: anything behind the object shows up as another element or key.  As a
+    row generator, the parser runs once, whatever is selected or filtered later.
     """
-    alone = ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-             & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1))
-    return F.when(alone, F.json_object_keys(text))
-
-
-def decoded_fields(text: Column) -> Column:
-    """Struct of the ten event fields; all null unless the text is a JSON object."""
-    parsed = F.from_json(text, EVENT_PAYLOAD_SCHEMA)
-    return F.when(payload_keys(text).isNotNull(), parsed)
+    text = F.concat(F.lit('{"event":['), payload.cast("string"), F.lit('],"end":[]}'))
+    marked = F.from_json(text, "map<string, array<map<string, string>>>")
+    return F.explode(F.transform(F.array(marked), lambda m: F.when(
+        (F.size(m) == 2) & (F.size(m["event"]) == 1), m["event"][0])))
 
 
 def event_time(text_col: Column) -> Column:
@@ -38,19 +29,17 @@ def event_time(text_col: Column) -> Column:
     return F.try_to_timestamp(F.concat(text_col, F.lit("Z")), F.lit(EVENT_TIME_FORMAT + "X"))
 
 
-def format_error(text: Column) -> Column:
-    """First failed format check: 'not_json', 'missing_keys', 'unknown_status', or null."""
-    keys = payload_keys(text)
-    status = F.get_json_object(text, "$.status")
-    return (F.when(keys.isNull(), F.lit("not_json"))
-             .when(F.size(missing_keys(keys)) > 0, F.lit("missing_keys"))
-             .when(status.isNull() | ~status.isin(*STATUS_SEQUENCE), F.lit("unknown_status")))
+def format_error(event: Column) -> Column:
+    """First failed format check of a parsed object: 'not_json', 'missing_keys', 'unknown_status', or null."""
+    known = F.coalesce(event["status"].isin(*STATUS_SEQUENCE), F.lit(False))
+    return (F.when(event.isNull(), F.lit("not_json"))
+             .when(F.size(missing_keys(event)) > 0, F.lit("missing_keys"))
+             .when(~known, F.lit("unknown_status")))
 
 
-def missing_keys(keys: Column) -> Column:
-    """Required keys absent from ``keys``, in ascending order (a key holding null is present)."""
-    required = F.array(*[F.lit(k) for k in EVENT_KEYS])
-    return F.array_sort(F.array_except(required, F.coalesce(keys, F.array().cast("array<string>"))))
+def missing_keys(event: Column) -> Column:
+    """Required keys absent from a parsed object, in ascending order (a key holding null is present)."""
+    return F.array_except(F.array(*[F.lit(k) for k in sorted(EVENT_KEYS)]), F.map_keys(event))
 
 
 def encode_event(status: Column, ts: Column) -> Column:

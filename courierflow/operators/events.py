@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions import events as ev
-from courierflow.schemas import EVENT_KEYS, STATUS_SEQUENCE
+from courierflow.schemas import EVENT_KEYS, EVENT_PAYLOAD_SCHEMA, STATUS_SEQUENCE
+from courierflow.session import checkpoint_root
 
 ARRIVAL = ["broker_time", "topic_partition", "msg_offset"]
 
 
-def decode_events(topic: DataFrame) -> DataFrame:
-    """One typed row per broker record; undecodable payloads give null fields."""
-    text = ev.payload_text()
-    e = ev.decoded_fields(text)
-    return topic.select(
-        "topic_partition", "msg_offset", "broker_time",
-        e["order_id"].alias("order_id"), e["status"].alias("status"),
-        ev.event_time(e["timestamp"]).alias("event_time"),
-        *[e[k].alias(k) for k in EVENT_KEYS if k not in ("order_id", "status", "timestamp")],
-    )
+def parse_events(topic: DataFrame) -> DataFrame:
+    """Broker positions with ``event``, the payload's keys and values; null if it is no JSON object."""
+    return topic.select(*ARRIVAL, ev.parsed_object(F.col("payload")).alias("event"))
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    def value(key: str) -> Column:
+        return F.col("event")[key].try_cast(EVENT_PAYLOAD_SCHEMA[key].dataType)
 
+    return parsed.select(
+        "topic_partition", "msg_offset", "broker_time", value("order_id").alias("order_id"), value("status").alias("status"),
+        ev.event_time(value("timestamp")).alias("event_time"),
+        *[value(k).alias(k) for k in EVENT_KEYS if k not in ("order_id", "status", "timestamp")])
 
-def with_format_check(topic: DataFrame) -> DataFrame:
-    """Adds ``error`` (null for a valid record) and ``missing_keys``."""
-    text = ev.payload_text()
-    err = ev.format_error(text)
-    return (topic.withColumn("error", err)
-            .withColumn("missing_keys",
-                        F.when(F.col("error") == "missing_keys", ev.missing_keys(ev.payload_keys(text)))
-                         .otherwise(F.array().cast("array<string>"))))
+
+def decode_events(topic: DataFrame) -> DataFrame:
+    """One typed row per broker record; undecodable payloads give null fields."""
+    return _typed(parse_events(topic))
 
 
 def format_errors(topic: DataFrame) -> DataFrame:
     """Records failing the message format, with the first failed check."""
-    return (with_format_check(topic).filter(F.col("error").isNotNull())
-            .select("topic_partition", "msg_offset", "error", "missing_keys"))
+    checked = parse_events(topic).withColumn("error", ev.format_error(F.col("event")))
+    missing = F.when(F.col("error") == "missing_keys", ev.missing_keys(F.col("event")))
+    return (checked.filter(F.col("error").isNotNull())
+            .select("topic_partition", "msg_offset", "error",
+                    F.coalesce(missing, F.array().cast("array<string>")).alias("missing_keys")))
 
 
 def valid_events(topic: DataFrame) -> DataFrame:
     """Decoded records that pass the message format."""
-    checked = with_format_check(topic).filter(F.col("error").isNull()).drop("error", "missing_keys")
-    return decode_events(checked)
+    return _typed(parse_events(topic).filter(ev.format_error(F.col("event")).isNull()))
 
 
 def status_sequences(topic: DataFrame) -> DataFrame:
@@ -67,20 +68,25 @@ def status_sequences(topic: DataFrame) -> DataFrame:
 
 
 def sequence_flags(topic: DataFrame) -> DataFrame:
-    """Per order (null ids form one group): complete, wrong order and first arrival, as in ``status_sequences``.
+    """Per order (null ids form one group): records, complete, wrong order and first arrival, as in ``status_sequences``.
 
     How often each status came, and when first, decides both.  These merge before
     the shuffle, so very many records without an order id are no burden to one task.
+    Records that fail the message format are one more group, with ``valid`` false.
     """
-    arrival = F.struct(*ARRIVAL)
-    flags = valid_events(topic).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ARRIVAL, "status")).alias("first_arrival"),
-        *[F.count_if(F.col("status") == s).alias(f"_count_{s}") for s in STATUS_SEQUENCE],
-        *[F.min(F.when(F.col("status") == s, arrival)).alias(f"_first_{s}") for s in STATUS_SEQUENCE])
+    arrival, status = F.struct(*ARRIVAL), F.col("event")["status"]
+    valid = ev.format_error(F.col("event")).isNull()
+    flags = (parse_events(topic)
+             .select(*ARRIVAL, valid.alias("valid"), F.when(valid, status).alias("status"),
+                     F.when(valid, F.col("event")["order_id"]).alias("order_id"))
+             .groupBy("valid", "order_id").agg(
+                 F.count(F.lit(1)).alias("records"), F.min(F.struct(*ARRIVAL, "status")).alias("first_arrival"),
+                 *[F.count_if(F.col("status") == s).alias(f"_count_{s}") for s in STATUS_SEQUENCE],
+                 *[F.min(F.when(F.col("status") == s, arrival)).alias(f"_first_{s}") for s in STATUS_SEQUENCE]))
 
     def starts_with(length: int):
         """Whether the records are exactly the first ``length`` statuses, once each and in order."""
-        found = F.col("_n") == length
+        found = F.col("records") == length
         for i, status in enumerate(STATUS_SEQUENCE[:length]):
             found &= F.col(f"_count_{status}") == 1
             if i:
@@ -90,30 +96,29 @@ def sequence_flags(topic: DataFrame) -> DataFrame:
     in_order = F.lit(False)
     for length in range(1, len(STATUS_SEQUENCE) + 1):
         in_order |= starts_with(length)
-    return flags.select("order_id", starts_with(len(STATUS_SEQUENCE)).alias("is_complete"),
-                        (~in_order).alias("wrong_order"), "first_arrival")
+    return flags.select("valid", "order_id", "records", starts_with(len(STATUS_SEQUENCE)).alias("is_complete"),
+                        (F.col("valid") & ~in_order).alias("wrong_order"), "first_arrival")
 
 
 def event_audit(topic: DataFrame, sample_size: int = 5) -> DataFrame:
-    """One-row audit: messages, format errors, orders, complete, incomplete, wrong order, sample."""
-    checked = with_format_check(topic)
-    messages = checked.agg(F.count(F.lit(1)).alias("total_messages"),
-                           F.count_if(F.col("error").isNotNull()).alias("format_errors"))
-    seq = sequence_flags(topic)
-    orders = seq.agg(F.count(F.lit(1)).alias("distinct_orders"),
-                     F.count_if("is_complete").alias("complete_orders"),
-                     F.count_if("wrong_order").alias("wrong_order_orders"))
+    """One-row audit: messages, format errors, orders, complete, incomplete, wrong order, sample.
+
+    The topic is read once, into a row per order that is kept in the checkpoint folder.
+    """
+    checkpoint_root(topic.sparkSession)
+    flags = sequence_flags(topic).checkpoint()
+    counts = flags.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("total_messages"),
+        F.coalesce(F.sum(F.when(~F.col("valid"), F.col("records"))), F.lit(0)).alias("format_errors"),
+        F.count_if("valid").alias("distinct_orders"), F.count_if("is_complete").alias("complete_orders"),
+        F.count_if(F.col("valid") & ~F.col("is_complete")).alias("incomplete_orders"),
+        F.count_if("wrong_order").alias("wrong_order_orders"))
     # Bounded sample: a top-k of at most sample_size rows, then collected into an array.
-    sample = (seq.filter("wrong_order").orderBy("first_arrival").limit(sample_size)
+    sample = (flags.filter("wrong_order").orderBy("first_arrival").limit(sample_size)
               .agg(F.array_sort(F.collect_list(F.struct("first_arrival", "order_id"))).alias("_s"))
               .select(F.transform("_s", lambda s: s["order_id"]).alias("wrong_order_sample")))
     one = F.lit(1).alias("_row")
-    return (messages.select(one, "*").join(orders.select(one, "*"), "_row").join(sample.select(one, "*"), "_row")
-            .select(F.col("total_messages").cast("bigint"), F.col("format_errors").cast("bigint"),
-                    F.col("distinct_orders").cast("bigint"), F.col("complete_orders").cast("bigint"),
-                    (F.col("distinct_orders") - F.col("complete_orders")).cast("bigint").alias("incomplete_orders"),
-                    F.col("wrong_order_orders").cast("bigint"),
-                    F.coalesce("wrong_order_sample", F.array().cast("array<string>")).alias("wrong_order_sample")))
+    return counts.select(one, "*").join(sample.select(one, "*"), "_row").drop("_row")
 
 
 def replay_events(curated: DataFrame) -> DataFrame:
