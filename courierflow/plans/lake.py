@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courierflow.functions.geo import restaurant_id_from_position
 from courierflow.functions.timing import utc_date
 from courierflow.operators import cleanse
+from courierflow.operators.intake import accepted_orders, rejected_values, type_raw_orders
 from courierflow.session import job_dir, table_path
 from courierflow.sources import lake
 
@@ -40,6 +41,20 @@ def run_lake_job(spark: SparkSession, raw_path: str, lake_root: str,
     return {"cleansed": cleansed_path, "curated": curated_path, "counts": counts}
 
 
+def run_csv_lake_job(spark: SparkSession, csv_path: str, lake_root: str) -> dict:
+    """The lake job on raw orders delivered as an untyped CSV file.
+
+    The file is parsed once, into typed records that keep each value that could not
+    be read.  Those values are stored in a ``rejected_values`` zone of their own, one
+    row each, and their records are curated with null in their place.
+    """
+    intake, rejected = f"{lake_root}/intake", f"{lake_root}/rejected_values"
+    type_raw_orders(lake.read_raw_csv(spark, csv_path)).write.mode("overwrite").parquet(intake)
+    typed = spark.read.parquet(intake)
+    rejected_values(typed).write.mode("overwrite").parquet(rejected)
+    return run_lake_job(spark, intake, lake_root, raw=accepted_orders(typed)) | {"rejected_values": rejected}
+
+
 # ---------------------------------------------------------------- reports on (data_dir)
 
 def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:

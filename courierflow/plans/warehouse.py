@@ -303,21 +303,46 @@ def export_warehouse(spark: SparkSession, tables: dict[str, DataFrame], url: str
     return read_query(spark, url, FACT_EXTRACT_SQL, partition_column='"date_key"', num_partitions=read_partitions)
 
 
-def jdbc_warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the warehouse, export it to a database and read the fact back.
+def database_url(spark: SparkSession, root: str) -> str:
+    """The database that the session setting ``spark.courierflow.jdbc.url`` names.
 
-    The session setting ``spark.courierflow.jdbc.url`` names the database.  A
-    local session without it uses an embedded one, which only its own process can
+    A local session without it uses an embedded one, which only its own process can
     open; a cluster session must set it.
     """
-    root = job_dir(spark, "warehouse-jdbc")
     url = spark.conf.get("spark.courierflow.jdbc.url", None)
     if not url:
         if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
             raise RuntimeError("no database: set spark.courierflow.jdbc.url")
         url = f"jdbc:derby:{root.removeprefix('file:')}/derby/warehouse;create=true"
+    return url
+
+
+def jdbc_warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse, export it to a database and read the fact back."""
+    root = job_dir(spark, "warehouse-jdbc")
     tables = refresh_warehouse(spark, table_path(data_dir, "raw_orders"), f"{root}/lake", f"{root}/warehouse")
-    return export_warehouse(spark, tables, url)
+    return export_warehouse(spark, tables, database_url(spark, root))
+
+
+def upsert_runs(spark: SparkSession, raw: DataFrame, url: str) -> DataFrame:
+    """Load ingest runs into the database one after the other and report what each changed per table.
+
+    All runs are staged at once; each is then merged in a transaction of its own, so a
+    failed run leaves the tables as the run before left them.
+    """
+    from courierflow.operators.replay import run_loads
+    from courierflow.sources.jdbc import merge_run, stage_runs
+
+    stage_runs(spark, run_loads(raw), url)
+    report = [row for run in ingest_runs(raw) for row in merge_run(spark, url, run)]
+    return spark.createDataFrame(report, "run_date date, table_name string, incoming_rows bigint, inserted_rows bigint, "
+                                         "updated_rows bigint, unchanged_rows bigint, table_rows bigint")
+
+
+def jdbc_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the star schema into a database after every ingest run; one row per run and table."""
+    raw = lake.read_raw_orders(spark, table_path(data_dir, "raw_orders"))
+    return upsert_runs(spark, raw, database_url(spark, job_dir(spark, "warehouse-upsert")))
 
 
 # ---------------------------------------------------------------- stage counts

@@ -35,6 +35,17 @@ def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_ORDERS_SCHEMA).parquet(path)
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw orders delivered as CSV with a header: every column as text, under its name.
+
+    Quotes inside quoted values are doubled, and line breaks may stand there, so a
+    file is read by one task.  A field left empty is null, a quoted empty one is an
+    empty text.  Files read together need the same header.
+    """
+    return (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True)
+            .option("lineSep", "\n").option("quote", '"').option("escape", '"').csv(path))
+
+
 def write_cleansed(df: DataFrame, path: str) -> None:
     """Replace the cleansed zone."""
     df.write.mode("overwrite").parquet(path)
