@@ -50,7 +50,8 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def event_replay_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four JSON status events per curated order, published keyed by order id."""
-    replay = events.replay_events(curated_orders(spark, data_dir))
-    publish_events(replay, "json", f"{job_dir(spark, 'replay')}/order-events")
+    """Four JSON status events per curated order, published keyed by order id; returns the rows that were published."""
+    folder = job_dir(spark, "replay")  # names the checkpoint folder too
+    replay = events.replay_events(curated_orders(spark, data_dir)).checkpoint()
+    publish_events(replay, "json", f"{folder}/order-events")
     return replay

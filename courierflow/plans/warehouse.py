@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from courierflow.operators import quality, reports, star
 from courierflow.operators.cleanse import enrich_orders
 from courierflow.plans.lake import curated_orders, day_end_utc, ingest_runs, run_lake_job
 from courierflow.schemas import RAW_ORDERS_SCHEMA
-from courierflow.session import job_dir, table_path
+from courierflow.session import checkpoint_root, job_dir, table_path
 from courierflow.sources import lake
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,7 @@ def published_tables(spark: SparkSession, warehouse_root: str, names=None, datab
         out[name] = spark.read.parquet(f"{snapshot}/{name}")
         out[name].createOrReplaceTempView(name)
         if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{warehouse_root}/database'")
             spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{snapshot}/{name}`")
     return out
 
@@ -98,6 +100,28 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["fact_order"]
 
 
+def published_relations(spark: SparkSession, database: str) -> DataFrame:
+    """Every published table as a session finds it by name: its columns and its number of rows."""
+    counts = []
+    for name in PUBLISHED_TABLES:
+        table = spark.table(f"{database}.{name}")
+        columns = F.array(*map(F.lit, table.columns))
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("relation_name"), columns.alias("column_names"), "row_count"))
+    return reduce(DataFrame.union, counts)
+
+
+def warehouse_sql_tables(spark: SparkSession, data_dir: str, database: str = "courierflow") -> DataFrame:
+    """Run the refresh job with its tables published in a database, then look them up by name in a new session.
+
+    The names last as long as the catalog: for other applications, build the session
+    with a persistent one.
+    """
+    root = job_dir(spark, "warehouse-named")
+    refresh_warehouse(spark, table_path(data_dir, "raw_orders"), f"{root}/lake", f"{root}/warehouse", database)
+    return published_relations(spark.newSession(), database)
+
+
 # ---------------------------------------------------------------- run-by-run load
 
 def load_run(spark: SparkSession, run_raw: DataFrame, warehouse: dict[str, DataFrame] | None,
@@ -266,9 +290,11 @@ def lake_fact(curated_lake: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
 
 
 def _replayed_lake(spark, data_dir):
+    """The replayed curated lake, computed once and kept in the checkpoint folder, as the checks read it many times."""
     from courierflow.plans.lake import curated_dynamic_overwrite
 
-    return curated_dynamic_overwrite(spark, data_dir)
+    checkpoint_root(spark)
+    return curated_dynamic_overwrite(spark, data_dir).checkpoint()
 
 
 def check_unique_order_id(spark, data_dir):
@@ -285,7 +311,7 @@ def check_not_null_keys(spark, data_dir):
 def data_test_suite(spark, data_dir):
     """The ten data tests on the fact loaded from the replayed lake."""
     fact, dims = lake_fact(_replayed_lake(spark, data_dir))
-    return quality.data_test_results(fact, dims)
+    return quality.data_test_results(fact.checkpoint(), dims)
 
 
 # ---------------------------------------------------------------- database export
@@ -349,8 +375,6 @@ def jdbc_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw records to the model's training rows, one row per stage."""
-    from functools import reduce
-
     from courierflow.operators import cleanse, eta
 
     raw = lake.read_raw_orders(spark, table_path(data_dir, "raw_orders"))

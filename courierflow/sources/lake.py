@@ -43,7 +43,9 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     empty text.  Files read together need the same header.
     """
     return (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True)
-            .option("lineSep", "\n").option("quote", '"').option("escape", '"').csv(path))
+            .option("lineSep", "\n").option("quote", '"').option("escape", '"')
+            # What stands for null must be no possible text, or quoted empty ones would be null as well.
+            .option("nullValue", "\0null\0").csv(path))
 
 
 def write_cleansed(df: DataFrame, path: str) -> None:
