@@ -29,19 +29,23 @@ MOST_CODEWORDS = 256
 BLOCK_ROWS = 1_500
 
 
-def unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length one in double precision, and which rows of the column they are.
+def unit_vectors(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By length: the vectors scaled to length one in double precision, and which rows of the column they are.
 
     Null vectors, those with null or non-finite components and zero vectors are left out.
     """
     lists = column.to_numpy(zero_copy_only=False)
     arrays = [None if v is None else np.asarray(v, np.float64) for v in lists]
-    good = [i for i, v in enumerate(arrays) if v is not None and len(v) and np.isfinite(v).all() and v.any()]
-    if not good:
-        return np.zeros((0, 2)), np.zeros(0, np.int64)
-    vectors = np.stack([arrays[i] for i in good])
-    vectors /= np.abs(vectors).max(1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.array(good)
+    rows: dict[int, list[int]] = {}
+    for i, v in enumerate(arrays):
+        if v is not None and len(v) and np.isfinite(v).all() and v.any():
+            rows.setdefault(len(v), []).append(i)
+    found = {}
+    for length, good in rows.items():
+        vectors = np.stack([arrays[i] for i in good])
+        vectors /= np.abs(vectors).max(1, keepdims=True)
+        found[length] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.array(good)
+    return found
 
 
 def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -147,8 +151,10 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, recall: floa
     (vectors linked directly), ``component_id`` (smallest id reachable by links)
     and ``kept`` (whether that is the vector itself).  Links are never wrong, and
     at least ``recall`` of them are expected to be found.  Vectors with a null
-    label, or that have no direction, link with nothing.  Of rows that share an
-    id the smallest vector counts; rows with a null id are left out.
+    label, or that have no direction, link with nothing, and so do vectors of
+    different lengths.  Each length has an index of its own; those too rare for the
+    sample are compared in full.  Of rows that share an id the smallest vector
+    counts; rows with a null id are left out.
     """
     spark = embeddings.sparkSession
     prepare_workers(spark)
@@ -161,46 +167,48 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.93, recall: floa
     total = usable.count()
     share = min(1.0, SAMPLE / max(total, 1))
     sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("id", "vector")
-    sample, _ = unit_vectors(sample.orderBy("id").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks())
-    if not len(sample):
-        return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    index = spark.sparkContext.broadcast(fit_index(sample, total, threshold, recall))
+    sample = unit_vectors(sample.orderBy("id").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks())
+    sampled = sum(len(vectors) for vectors, _ in sample.values())
+    indexes = spark.sparkContext.broadcast({
+        length: fit_index(vectors, total * len(vectors) // sampled, threshold, recall)
+        for length, (vectors, _) in sample.items()})
 
     def place(batches):
         for batch in batches:
             for begin in range(0, len(batch), 2000):
                 part = batch.slice(begin, 2000)
-                vectors, good = unit_vectors(part.column("vector"))
-                if len(good):
-                    cells = index.value.nearest_cells(vectors, index.value.visits).astype(np.int32)
+                for length, (vectors, good) in unit_vectors(part.column("vector")).items():
+                    index = indexes.value.get(length)
+                    cells = index.nearest_cells(vectors, index.visits) if index else np.zeros((len(good), 1))
+                    cells = cells.astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("id").take(pa.array(good)), part.column("label").take(pa.array(good)),
+                         pa.array(np.full(len(good), length, np.int32)),
                          pa.array(list(vectors), pa.list_(pa.float64())), pa.array(cells[:, 0]),
                          pa.array(list(cells), pa.list_(pa.int32()))],
-                        names=["id", "label", "vector", "home", "visits"])
+                        names=["id", "label", "length", "vector", "home", "visits"])
 
     label = rows.schema["label"].dataType.simpleString()
     placed = usable.select("id", "vector", "label").mapInArrow(
-        place, f"id bigint, label {label}, vector array<double>, home int, visits array<int>").checkpoint()
+        place, f"id bigint, label {label}, length int, vector array<double>, home int, visits array<int>").checkpoint()
     stored = placed.withColumn("cell", F.col("home")).withColumn("searching", F.lit(False))
     searching = placed.withColumn("cell", F.explode("visits")).withColumn("searching", F.lit(True))
 
     # A cell's vectors and its searchers are cut into blocks; every block of one meets every block of the other.
-    keys = placed.select("label", "home", "visits")
-    sizes = (keys.select("label", F.col("home").alias("cell"), F.lit(1).alias("s"), F.lit(0).alias("p"))
-             .union(keys.select("label", F.explode("visits"), F.lit(0), F.lit(1)))
-             .groupBy("label", "cell").agg(F.ceil(F.sum("s") / BLOCK_ROWS).cast("int").alias("stored_blocks"),
+    keys = placed.select("label", "length", "home", "visits")
+    sizes = (keys.select("label", "length", F.col("home").alias("cell"), F.lit(1).alias("s"), F.lit(0).alias("p"))
+             .union(keys.select("label", "length", F.explode("visits"), F.lit(0), F.lit(1)))
+             .groupBy("label", "length", "cell").agg(F.ceil(F.sum("s") / BLOCK_ROWS).cast("int").alias("stored_blocks"),
                                            F.ceil(F.sum("p") / BLOCK_ROWS).cast("int").alias("search_blocks"))
              .where("stored_blocks > 0 and search_blocks > 0"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (side.join(sizes, ["label", "cell"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+        return (side.join(sizes, ["label", "length", "cell"]).withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .select("label", "cell", "stored_block", "search_block", "id", "vector", "home", "visits", "searching"))
+                .select("label", "length", "cell", "stored_block", "search_block", "id", "vector", "home", "visits", "searching"))
 
     found = (dealt(stored, "stored_block", "search_block").union(dealt(searching, "search_block", "stored_block"))
-             .groupBy("label", "cell", "stored_block", "search_block")
+             .groupBy("label", "length", "cell", "stored_block", "search_block")
              .applyInArrow(_compare(threshold), "id bigint, links bigint, lowest bigint").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     groups = linked_groups(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))

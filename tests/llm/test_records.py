@@ -6,10 +6,11 @@ import time
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courierflow.llm import chat, warc
+from courierflow.llm import chat, vector_index, warc
 from courierflow.llm.shuffle_shards import assign_shards
 from courierflow.llm.site_templates import extract_main_text, main_text
 from courierflow.llm.vector_index import similar_vectors
@@ -181,6 +182,25 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_vectors_in_many_cells_and_of_several_lengths(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "VECTORS_PER_CELL", 20)
+    monkeypatch.setattr(vector_index, "SAMPLE", 400)
+    rng = np.random.default_rng(3)
+    vectors = []
+    for length, groups in ((16, 900), (8, 300), (3, 1)):  # the last too rare for the sample
+        base = rng.normal(size=(groups, length))
+        vectors += list(np.concatenate([base, base + rng.normal(size=base.shape) * 0.2]))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in similar_vectors(table.withColumn("label", F.lit("x"))).collect()}
+    links = np.zeros(len(vectors), int)
+    for length in (16, 8, 3):
+        rows = [i for i, v in enumerate(vectors) if len(v) == length]
+        unit = np.stack([vectors[i] / np.linalg.norm(vectors[i]) for i in rows])
+        links[rows] = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert len(found) == len(vectors) and all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.9 * links.sum() > 1000
+
+
 @pytest.mark.parametrize("rows", [0, 1, 2, 37, 1000])
 def test_every_slot_is_taken_once(spark, rows):
     table = spark.range(rows).select(F.col("id").alias("doc_id"), F.lit("x").alias("slot"))
