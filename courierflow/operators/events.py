@@ -41,6 +41,25 @@ def format_errors(topic: DataFrame) -> DataFrame:
                     F.coalesce(missing, F.array().cast("array<string>")).alias("missing_keys")))
 
 
+def lag_profile(topic: DataFrame, idle_timeout_s: int = 7200, accuracy: int = 10_000) -> DataFrame:
+    """Seconds from an event to its arrival at the broker, per topic partition and status.
+
+    Shows how many records come later than the stream waits for an idle order.  The
+    quantiles are values that occur, at most ``1 / accuracy`` of the group's ranks off.
+    """
+    lag_us = F.unix_micros("broker_time") - F.unix_micros("event_time")
+    lags = decode_events(topic).where("event_time is not null").select("topic_partition", "status", lag_us.alias("lag_us"))
+    quantiles = F.percentile_approx("lag_us", [0.5, 0.95, 0.99], accuracy)
+    profile = lags.groupBy("topic_partition", "status").agg(
+        F.count(F.lit(1)).alias("record_count"), F.min("lag_us").alias("least"), F.avg("lag_us").alias("mean"),
+        quantiles.alias("q"), F.max("lag_us").alias("most"),
+        F.count_if(F.col("lag_us") > idle_timeout_s * 1_000_000).alias("over_two_hours"))
+    seconds = {"min_lag_s": "least", "mean_lag_s": "mean", "p50_lag_s": "q[0]", "p95_lag_s": "q[1]", "p99_lag_s": "q[2]",
+               "max_lag_s": "most"}
+    return profile.select("topic_partition", "status", "record_count",
+                          *[(F.expr(us) / 1e6).alias(name) for name, us in seconds.items()], "over_two_hours")
+
+
 def valid_events(topic: DataFrame) -> DataFrame:
     """Decoded records that pass the message format."""
     return _typed(parse_events(topic).filter(ev.format_error(F.col("event")).isNull()))
@@ -186,6 +205,19 @@ SELECT topic_partition, msg_offset, broker_time,
 FROM ({_CHECKED_SQL})
 """
 
+EVENT_LAG_SQL = f"""
+WITH lags AS (
+  SELECT *, epoch_us(broker_time) - epoch_us(event_time) AS lag FROM ({DECODE_EVENTS_SQL}) WHERE event_time IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic_partition, status ORDER BY lag) AS nth,
+         count(*) OVER (PARTITION BY topic_partition, status) AS n FROM lags)
+SELECT topic_partition, status, count(*) AS record_count, min(lag) / 1e6 AS min_lag_s, avg(lag) / 1e6 AS mean_lag_s,
+       max(lag) FILTER (WHERE nth = ceil(0.5 * n)) / 1e6 AS p50_lag_s, max(lag) FILTER (WHERE nth = ceil(0.95 * n)) / 1e6 AS p95_lag_s,
+       max(lag) FILTER (WHERE nth = ceil(0.99 * n)) / 1e6 AS p99_lag_s, max(lag) / 1e6 AS max_lag_s,
+       count(*) FILTER (WHERE lag > 7200 * 1e6) AS over_two_hours
+FROM ranked GROUP BY topic_partition, status
+"""
+
 _SEQUENCES_SQL = f"""
 SELECT order_id, statuses,
        statuses = {_STATUS_LIST} AS is_complete,

@@ -24,6 +24,11 @@ def event_format_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.format_errors(topic(spark, data_dir))
 
 
+def event_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take to reach the broker, per topic partition and status."""
+    return events.lag_profile(topic(spark, data_dir))
+
+
 def order_status_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status sequence audit per order."""
     return events.status_sequences(topic(spark, data_dir)).drop("first_arrival")

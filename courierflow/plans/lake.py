@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta, timezone
 from datetime import time as dtime
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courierflow.functions.geo import restaurant_id_from_position
 from courierflow.functions.timing import utc_date
-from courierflow.operators import cleanse
+from courierflow.operators import cleanse, conformance, stacking
 from courierflow.operators.intake import accepted_orders, rejected_values, type_raw_orders
 from courierflow.session import job_dir, table_path
 from courierflow.sources import lake
@@ -125,6 +126,13 @@ def ingest_runs(raw: DataFrame) -> list:
     return [r[0] for r in raw.select(utc_date("ingested_at").alias("run")).distinct().orderBy("run").collect()]
 
 
+def records_by_run(raw: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The ingest runs in order, each with its own records, read by a range that the scan can use."""
+    for run in ingest_runs(raw):
+        yield run, raw.where((F.col("ingested_at") >= F.lit(day_end_utc(run - timedelta(days=1))))
+                             & (F.col("ingested_at") < F.lit(day_end_utc(run))))
+
+
 def replay_ingest_runs(spark: SparkSession, raw_path: str, lake_root: str) -> str:
     """Rebuild the curated zone run by run, as the daily job saw the raw zone after each run.
 
@@ -152,6 +160,30 @@ def curated_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return replayed_curated_lake(raw_orders(spark, data_dir))
 
 
+def stacked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per curated order: how many others its courier carried at pickup and on the way."""
+    return stacking.stacked_deliveries(curated_orders(spark, data_dir))
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the curated zone with repaired restaurant positions and return it with the distances before."""
+    path = f"{job_dir(spark, 'lake-repaired')}/curated"
+    counts = Observation("repair")
+    repaired = conformance.repair_positions(curated_orders(spark, data_dir)).observe(
+        counts, F.count_if("repaired").alias("repaired"),
+        F.count_if(F.col("distance_km") > conformance.PLAUSIBLE_KM).alias("still_implausible"))
+    lake.write_curated(repaired, path)
+    log.info("restaurant positions: %s", counts.get)
+    return lake.read_curated(spark, path, extra="original_distance_km double, repaired boolean")
+
+
+def city_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mapping from every spelling of a city to the one that reports use, and return it."""
+    path = f"{job_dir(spark, 'cities')}/city_names"
+    conformance.city_spellings(curated_orders(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # DuckDB statement over ``raw_orders``: profile of order ids with several raw records.
 DUPLICATE_ORDER_REPORT_SQL = """
 WITH versions AS (

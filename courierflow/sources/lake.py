@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courierflow.schemas import CURATED_ORDERS_SCHEMA, RAW_ORDERS_SCHEMA
 
@@ -67,14 +68,13 @@ def write_curated(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
     """Read the curated zone; order_date and city come back from the folder names.
 
     Partition values are kept as text (no type inference) so that a city such
     as '007', an empty one or a null city (the default partition) survives exactly.
+    ``extra`` declares columns that a job wrote beside the curated ones.
     """
-    df = (spark.read
-          .option("basePath", path)
-          .schema(CURATED_ORDERS_SCHEMA)
-          .parquet(path))
-    return df.select(*[F.col(f.name) for f in CURATED_ORDERS_SCHEMA.fields]).withColumn("city", city_of_folder(F.col("city")))
+    schema = StructType(CURATED_ORDERS_SCHEMA.fields + (StructType.fromDDL(extra).fields if extra else []))
+    df = spark.read.option("basePath", path).schema(schema).parquet(path)
+    return df.select(*schema.names).withColumn("city", city_of_folder(F.col("city")))
