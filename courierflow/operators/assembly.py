@@ -134,8 +134,11 @@ def reconcile_with_lake(completions: DataFrame, curated: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- DuckDB statements over ``order_events``
 
-def _fold_sql(select: str) -> str:
-    """Recursive statement of the fold: one step per record of an order, in arrival order."""
+def _fold_sql(select: str, decoded_sql: str | None = None) -> str:
+    """Recursive statement of the fold: one step per record of an order, in arrival order.
+
+    ``decoded_sql`` defaults to the decoded records of the view ``order_events``.
+    """
     from courierflow.operators.events import DECODE_EVENTS_SQL
 
     attrs = ", ".join(PLACED_ATTRS)
@@ -150,7 +153,7 @@ def _fold_sql(select: str) -> str:
 WITH RECURSIVE ev AS (
   SELECT order_id, status, event_time, {attrs},
          row_number() OVER (PARTITION BY order_id ORDER BY broker_time, topic_partition, msg_offset) AS rn
-  FROM ({DECODE_EVENTS_SQL})
+  FROM ({decoded_sql or DECODE_EVENTS_SQL})
   WHERE order_id IS NOT NULL AND event_time IS NOT NULL AND status IN ('placed', 'picked', 'delivered')
 ),
 fold AS (
@@ -203,7 +206,12 @@ def _metrics_sql() -> str:
     return enriched_sql("SELECT * FROM completions").replace("FROM (SELECT * FROM completions)", "FROM completions")
 
 
-COMPLETED_ORDERS_SQL = _fold_sql(_metrics_sql())
+def completed_orders_sql(decoded_sql: str | None = None) -> str:
+    """DuckDB statement of the completions that decoded records give."""
+    return _fold_sql(_metrics_sql(), decoded_sql)
+
+
+COMPLETED_ORDERS_SQL = completed_orders_sql()
 
 OPEN_ORDERS_SQL = _fold_sql("""
 SELECT order_id, t_placed IS NOT NULL AS has_placed, t_picked IS NOT NULL AS has_picked,

@@ -17,19 +17,20 @@ def parse_events(topic: DataFrame) -> DataFrame:
     return topic.select(*ARRIVAL, ev.parsed_object(F.col("payload")).alias("event"))
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def typed_events(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The typed columns of parsed events; ``extra`` names columns to keep beside them."""
     def value(key: str) -> Column:
         return F.col("event")[key].try_cast(EVENT_PAYLOAD_SCHEMA[key].dataType)
 
     return parsed.select(
         "topic_partition", "msg_offset", "broker_time", value("order_id").alias("order_id"), value("status").alias("status"),
         ev.event_time(value("timestamp")).alias("event_time"),
-        *[value(k).alias(k) for k in EVENT_KEYS if k not in ("order_id", "status", "timestamp")])
+        *[value(k).alias(k) for k in EVENT_KEYS if k not in ("order_id", "status", "timestamp")], *extra)
 
 
 def decode_events(topic: DataFrame) -> DataFrame:
     """One typed row per broker record; undecodable payloads give null fields."""
-    return _typed(parse_events(topic))
+    return typed_events(parse_events(topic))
 
 
 def format_errors(topic: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def lag_profile(topic: DataFrame, idle_timeout_s: int = 7200, accuracy: int = 10
 
 def valid_events(topic: DataFrame) -> DataFrame:
     """Decoded records that pass the message format."""
-    return _typed(parse_events(topic).filter(ev.format_error(F.col("event")).isNull()))
+    return typed_events(parse_events(topic).filter(ev.format_error(F.col("event")).isNull()))
 
 
 def status_sequences(topic: DataFrame) -> DataFrame:

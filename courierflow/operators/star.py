@@ -39,20 +39,23 @@ def star_orders(curated: DataFrame) -> DataFrame:
             .withColumn("day_of_week", weekday_name(utc_date("time_ordered"))))
 
 
-def dimension_members(star: DataFrame, name: str) -> DataFrame:
-    """Distinct natural keys of one dimension with attributes from the lowest order_id."""
+def dimension_members(star: DataFrame, name: str, prefer: Iterable[str] = ()) -> DataFrame:
+    """Distinct natural keys of one dimension with attributes from the lowest order_id.
+
+    Columns named in ``prefer`` go before the order_id: their lowest values win.
+    """
     _, natural, attrs = DIMENSIONS[name]
     if not attrs:
         return star.select(*natural).distinct()
-    first = F.min(F.struct(F.col("order_id"), *[F.col(a) for a in attrs])).alias("_first")
+    first = F.min(F.struct(*prefer, F.col("order_id"), *[F.col(a) for a in attrs])).alias("_first")
     return (star.groupBy(*natural).agg(first)
             .select(*natural, *[F.col(f"_first.{a}").alias(a) for a in attrs]))
 
 
-def build_dimension(star: DataFrame, name: str) -> DataFrame:
+def build_dimension(star: DataFrame, name: str, prefer: Iterable[str] = ()) -> DataFrame:
     """A full dimension: members keyed 1, 2, 3, ... in natural-key order."""
     key, natural, attrs = DIMENSIONS[name]
-    keyed = assign_dense_keys(dimension_members(star, name), natural, key)
+    keyed = assign_dense_keys(dimension_members(star, name, prefer), natural, key)
     return keyed.select(key, *natural, *attrs)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courierflow.operators import assembly, events
+from courierflow.operators import assembly, events, recovery
 from courierflow.plans.lake import curated_orders
 from courierflow.session import job_dir, table_path
 from courierflow.sources.topic import publish_events, read_topic_archive
@@ -44,6 +44,24 @@ def order_assembly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembly.assemble_from_topic(topic(spark, data_dir))
 
 
+def recover_orders(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Add orders that complete only with repaired records to the zone at ``path``, beside the stream's lake.
+
+    The stream keeps a log of its own files, so these orders have a folder to
+    themselves.  Orders already there are not added again.
+    """
+    found = recovery.recovered_orders(records)
+    spark.createDataFrame([], found.schema).write.mode("append").parquet(path)
+    stored = spark.read.schema(found.schema).parquet(path).select("order_id")
+    found.join(stored, "order_id", "left_anti").write.mode("append").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def stalled_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders that assembly misses because of a misspelled status or a missing order id."""
+    return recover_orders(spark, topic(spark, data_dir), f"{job_dir(spark, 'recovered')}/orders")
+
+
 def open_orders_at_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders still open after the whole topic is folded."""
     return assembly.open_orders(events.decode_events(topic(spark, data_dir)))

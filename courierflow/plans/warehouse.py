@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.functions.timing import utc_date, utc_hour
-from courierflow.operators import quality, reports, star
+from courierflow.operators import both_lakes, quality, reports, star
 from courierflow.operators.cleanse import enrich_orders
+from courierflow.plans.events import order_assembly_backfill
 from courierflow.plans.lake import curated_orders, day_end_utc, ingest_runs, run_lake_job
 from courierflow.schemas import RAW_ORDERS_SCHEMA
 from courierflow.session import checkpoint_root, job_dir, table_path
@@ -122,6 +123,25 @@ def warehouse_sql_tables(spark: SparkSession, data_dir: str, database: str = "co
     return published_relations(spark.newSession(), database)
 
 
+def load_both_lakes(spark: SparkSession, curated: DataFrame, completed: DataFrame, warehouse_root: str) -> dict[str, DataFrame]:
+    """Publish a star that also holds the orders known only from the status topic."""
+    snapshot = f"{warehouse_root}/snapshots/{uuid.uuid4().hex}"
+    for name, table in both_lakes.build_combined_star(curated, completed).items():
+        table.write.parquet(f"{snapshot}/{name}")
+    publish(spark, snapshot, warehouse_root)
+    return published_tables(spark, warehouse_root, STAR_TABLES)
+
+
+def lake_and_stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the batch lake and the completed orders of the topic, load both and return the published fact."""
+    root = job_dir(spark, "both-lakes")
+    zones = run_lake_job(spark, table_path(data_dir, "raw_orders"), f"{root}/lake")
+    order_assembly_backfill(spark, data_dir).write.parquet(f"{root}/completed")
+    tables = load_both_lakes(spark, lake.read_curated(spark, zones["curated"]), spark.read.parquet(f"{root}/completed"),
+                             f"{root}/warehouse")
+    return tables["fact_order"]
+
+
 # ---------------------------------------------------------------- run-by-run load
 
 def load_run(spark: SparkSession, run_raw: DataFrame, warehouse: dict[str, DataFrame] | None,
