@@ -97,7 +97,7 @@ def orphan_timeout_eviction(spark: SparkSession, data_dir: str, timeout: str = "
     with bounded_run(spark):
         for half, wait in ((topic.where(~late), 0.0), (topic.where(late), pause_s)):
             time.sleep(wait)
-            land_in_broker_order(half, f"{root}/landing", 1)
+            land_in_broker_order(half, f"{root}/landing")
             updates = assembly.assembly_updates(read_topic_stream(spark, "files", f"{root}/landing"), timeout)
             run_until_read([start_update_log(updates, f"{root}/updates", f"{root}/checkpoints", available_now=True)])
     return assembly.evictions(spark.read.schema(updates.schema).parquet(f"{root}/updates"))

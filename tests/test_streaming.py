@@ -6,9 +6,11 @@ import pytest
 
 from courierflow.operators import assembly
 from courierflow.session import ship_package
+from courierflow.sources import landing as landing_zone
 from courierflow.sources.landing import land_in_broker_order
 from courierflow.sources.topic import read_topic_archive
 from courierflow.streaming import assembly as live
+from courierflow.streaming import replay
 from courierflow.streaming.jobs import (
     bounded_run, read_lake_completions, read_topic_stream, run_until_read, start_update_log,
 )
@@ -59,3 +61,12 @@ def test_idle_orders_are_forgotten_but_completions_are_counted_on(spark, tmp_pat
     expired = {r.order_id: r for r in live.evictions(told).collect()}
     assert "A" in expired and "B" not in expired  # C may expire too once the last run starts
     assert (expired["A"].has_placed, expired["A"].has_picked, expired["A"].events_held) == (True, False, 1)
+
+
+def test_eviction_lands_a_large_topic_in_several_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(landing_zone, "SLICE_RECORDS", 500)
+    root = replay.job_dir(spark, "several-files")
+    monkeypatch.setattr(replay, "job_dir", lambda spark, name: root)
+    replay.orphan_timeout_eviction(spark, small_dir, pause_s=0)
+    half = spark.read.parquet(f"{small_dir}/order_events.parquet").count() / 2
+    assert len(spark.read.parquet(f"{root}/landing").inputFiles()) > half / 500
