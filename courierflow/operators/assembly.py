@@ -16,7 +16,7 @@ micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,13 +82,20 @@ def _step(acc, r):
     )
 
 
+def records_by_order(decoded: DataFrame, *marks: str) -> DataFrame:
+    """Per order_id: the records that the fold uses (``records``) in arrival order, with the columns named in ``marks``."""
+    record = F.struct(*ARRIVAL, "status", "event_time", *PLACED_ATTRS, *marks)
+    return assembly_input(decoded).groupBy("order_id").agg(F.array_sort(F.collect_list(record)).alias("records"))
+
+
+def folded(records: Column) -> Column:
+    """The fold's final state after an order's records, including its completions."""
+    return F.aggregate(records, _initial_state(), _step)
+
+
 def fold_orders(decoded: DataFrame) -> DataFrame:
     """Per order_id: the fold's final state (``state``) including its completions."""
-    recs = F.struct(*ARRIVAL, "status", "event_time", *PLACED_ATTRS)
-    per_order = (assembly_input(decoded)
-                 .groupBy("order_id")
-                 .agg(F.array_sort(F.collect_list(recs)).alias("_recs")))
-    return per_order.select("order_id", F.aggregate("_recs", _initial_state(), _step).alias("state"))
+    return records_by_order(decoded).select("order_id", folded(F.col("records")).alias("state"))
 
 
 def completed_orders(decoded: DataFrame) -> DataFrame:

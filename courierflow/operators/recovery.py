@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions import events as ev
+from courierflow.functions.timing import delivery_metrics
 from courierflow.operators import assembly
 from courierflow.operators.events import ARRIVAL, DECODE_EVENTS_SQL, typed_events
 from courierflow.schemas import COMPLETED_ORDER_COLUMNS
@@ -32,14 +33,17 @@ def repaired_events(topic: DataFrame) -> DataFrame:
 def recovered_orders(topic: DataFrame) -> DataFrame:
     """First completion of each order that completes with repaired records and never without, with their number.
 
-    Only orders with such a record are assembled, once with and once without them.
+    The topic is read once.  Orders with such a record are assembled twice, with and without them.
     """
-    usable = assembly.assembly_input(repaired_events(topic))
-    counts = usable.where("repaired").groupBy("order_id").agg(F.count(F.lit(1)).alias("repaired_records"))
-    concerned = usable.join(counts.select("order_id"), "order_id", "left_semi")
-    completed = assembly.completed_orders(concerned).where("completion_no = 1")
-    without = assembly.completed_orders(concerned.where("not repaired")).select("order_id")
-    return (completed.join(without, "order_id", "left_anti").join(counts, "order_id")
+    orders = (assembly.records_by_order(repaired_events(topic), "repaired")
+              .withColumn("repaired_records", F.size(F.filter("records", lambda r: r["repaired"])).cast("bigint"))
+              .where("repaired_records > 0"))
+    plain = F.filter("records", lambda r: ~r["repaired"])
+    stalled = (orders.where(F.size(assembly.folded(plain)["done"]) == 0)
+               .select("order_id", "repaired_records", assembly.folded(F.col("records"))["done"].alias("done"))
+               .where(F.size("done") > 0))
+    return (stalled.select("order_id", F.col("done")[0].alias("c"), "repaired_records")
+            .select("order_id", "c.*", "repaired_records").withColumns(delivery_metrics())
             .select(*[c for c in COMPLETED_ORDER_COLUMNS if c != "completion_no"], "repaired_records"))
 
 

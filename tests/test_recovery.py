@@ -49,3 +49,9 @@ def test_members_take_their_attributes_from_batch_orders(spark):
     assert [(r.driver_key, r.driver_age) for r in tables["dim_driver"].collect()] == [(1, 41)]
     for name, (key, _, _) in star.DIMENSIONS.items():
         assert tables["fact_order"].join(tables[name], key).count() == 3
+
+
+def test_recovery_reads_the_topic_once(spark):
+    found = recovery.recovered_orders(topic(spark, [("A", "A", "placed")]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
