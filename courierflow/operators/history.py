@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierflow.operators import star
-from courierflow.operators.cleanse import curate_orders
+from courierflow.operators.cleanse import curate_orders, valid_records
 from courierflow.operators.replay import _incremental_sql
 
 #: What makes a new version if it changes.
@@ -25,7 +25,7 @@ def new_versions(history: DataFrame, records: DataFrame, run: date) -> DataFrame
     measures = {m: F.nanvl(F.col(m), F.lit(None).cast("double")) for m in star.FACT_MEASURES}
     facts = (star.star_orders(curate_orders(records)).withColumns(measures)
              .select("order_id", F.lit(run).alias("valid_from"), *VERSIONED_COLUMNS))
-    latest = (history.join(facts.select("order_id"), "order_id", "left_semi").groupBy("order_id")
+    latest = (history.join(valid_records(records).select("order_id"), "order_id", "left_semi").groupBy("order_id")
               .agg(F.max_by(F.struct(*VERSIONED_COLUMNS), "valid_from").alias("_latest")))
     return (facts.join(latest, "order_id", "left")
             .where(F.col("_latest").isNull() | ~F.struct(*VERSIONED_COLUMNS).eqNullSafe(F.col("_latest"))).drop("_latest"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courierflow.operators import history
 from courierflow.plans.lake import raw_orders, records_by_run
-from courierflow.session import job_dir
+from courierflow.session import filtered_joins, job_dir
 
 HISTORY_SCHEMA = ("order_id string, valid_from date, restaurant_id string, driver_id string, city string, order_date date, "
                   "hour int, distance_km double, prep_time_min double, delivery_time_min double, order_amount double, is_late boolean")
@@ -25,7 +25,8 @@ def append_run(spark: SparkSession, records: DataFrame, path: str, run: date) ->
     A run that is repeated, also after it failed half-way, adds only what is missing.
     """
     stored = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    history.new_versions(stored, records, run).write.mode("append").parquet(path)
+    with filtered_joins(spark):
+        history.new_versions(stored, records, run).write.mode("append").parquet(path)
 
 
 def fact_order_history(spark: SparkSession, data_dir: str) -> DataFrame:

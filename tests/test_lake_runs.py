@@ -12,6 +12,8 @@ from courierflow.operators.replay import INCREMENTAL_FACT_SQL
 from courierflow.plans import events as event_jobs
 from courierflow.plans import history as history_jobs
 from courierflow.plans import lake, lake_runs
+from courierflow.plans.lake import raw_orders, records_by_run
+from courierflow.session import filtered_joins
 from courierflow.sources import versions
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.test_cleansing import frame, order, ts
@@ -122,3 +124,22 @@ def test_spellings_of_a_city(spark, odd_dir):
     assert found == {**{c: (same[3], 1 + (c == same[3])) for c in same}, **{c: (c, 1) for c in other[:3]}, "": ("", 1), " ": ("", 1)}
     total = duckdb_rows(f"SELECT count(city) AS n FROM ({CURATED_ORDERS_SQL})", odd_dir)["n"][0]
     assert lake.city_conformance(spark, odd_dir).agg(F.sum("order_count")).first()[0] == total
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as if both sides were large."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_a_run_shuffles_only_the_stored_versions_of_its_own_orders(spark, small_dir, tmp_path, no_small_tables):
+    path = str(tmp_path / "history")
+    history_jobs.create_history(spark, path)
+    run, records = next(records_by_run(raw_orders(spark, small_dir)))
+    with filtered_joins(spark):
+        new = history.new_versions(spark.read.schema(history_jobs.HISTORY_SCHEMA).parquet(path), records, run)
+        assert "might_contain" in new._jdf.queryExecution().optimizedPlan().toString()
