@@ -143,3 +143,11 @@ def test_a_run_shuffles_only_the_stored_versions_of_its_own_orders(spark, small_
     with filtered_joins(spark):
         new = history.new_versions(spark.read.schema(history_jobs.HISTORY_SCHEMA).parquet(path), records, run)
         assert "might_contain" in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_rows_are_not_shuffled_to_find_their_partition(spark, no_small_tables):
+    rows = spark.range(9).selectExpr("id", "date'2024-01-01' AS order_date", "if(id < 5, 'Hue', NULL) AS city")
+    hue = rows.where("city IS NULL").select("order_date", "city").distinct()
+    found = lake_runs._of_partitions(rows, hue, "left_semi")
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in found.collect()) == [5, 6, 7, 8]
