@@ -6,7 +6,9 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -132,6 +134,15 @@ def test_tokens_equal_the_public_encoder(spark):
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_texts_are_split_together_as_the_pattern_splits_each():
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("a\u00e9 \t\n\x1c\x85\xa0\u3000'strevlmd5\u0663.!\U0001f600") for _ in range(rng.randint(0, 40)))
+             for _ in range(3000)] + [None, "", "'s", "'r", "e", " ", "'"]
+    found, first = byte_bpe.split_texts(pa.array(texts))
+    expected = [regex.findall(byte_bpe.SPLIT, text or "") for text in texts]
+    assert [found[a:b].to_pylist() for a, b in zip(first, first[1:])] == expected
+
+
 def test_perfect_hash_leaves_no_gap():
     keys = [str(i).encode() for i in range(2000)]
     slots = byte_bpe.PerfectHash(keys)
