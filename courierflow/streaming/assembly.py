@@ -3,9 +3,10 @@
 The job folds an order's status records as the batch job in
 :mod:`courierflow.operators.assembly` does, but remembers between micro-batches
 where each order stands: the latest record of each stage that counts, how many
-records came, and how often the order was completed.  Records travel to Python and
-back as JSON text, one column instead of a dozen, because the cost of a call for
-one order lies in its columns.
+records came, and how often the order was completed.  A call of a stateful function
+costs far more than folding an order's few records, so orders are spread by a hash
+over ``ORDER_GROUPS`` groups, and one call serves all orders of a group.  Records
+travel to Python and back as JSON text, one column instead of a dozen.
 
 An order without news for the idle timeout loses its open records, and an
 ``expired`` update says what they were; the lake takes ``completed`` ones only.
@@ -18,6 +19,7 @@ with the batch jobs.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -33,6 +35,8 @@ from courierflow.schemas import COMPLETED_ORDER_COLUMNS
 DEFAULT_TIMEOUT = "2 hours"
 #: How long completions are counted on after an order's last record.
 REMEMBERED = "7 days"
+#: Groups of orders that share a call and a row of state; a checkpoint goes on with the number that it began with.
+ORDER_GROUPS = 16_384
 
 _ORDER = ", ".join(f"{field.name}: {field.dataType.simpleString()}" for field in COMPLETION_TYPE if field.name in PLACED_ATTRS)
 #: What a stateful call returns: times are microseconds since 1970.
@@ -46,44 +50,57 @@ def _milliseconds(text: str) -> int:
 
 
 def order_tracker(timeout: str | None = DEFAULT_TIMEOUT, remembered: str = REMEMBERED) -> Callable:
-    """The stateful function: one order's records of one micro-batch in, its updates out.
+    """The stateful function: a group's records of one micro-batch in, the updates of its orders out.
 
     Without a ``timeout`` nothing is ever forgotten.
     """
-    idle_ms = _milliseconds(timeout) if timeout else None
-    remembered_ms = _milliseconds(remembered)
+    idle_ms = _milliseconds(timeout) if timeout else 0
+    remembered_ms = max(idle_ms, _milliseconds(remembered))
 
     def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        standing = json.loads(state.get[0]) if state.exists else {"stages": {}, "records": 0, "number": 0}
+        # Per order: completions so far, when it is next forgotten, records held and the latest one per stage.
+        standing = json.loads(state.get[0]) if state.exists else {}
+        now = state.getCurrentProcessingTimeMs() if idle_ms else 0
         updates = []
 
-        def tell(kind: str) -> None:
-            updates.append(json.dumps({"kind": kind, **standing}))
-            standing.update(stages={}, records=0)
-
-        if state.hasTimedOut:
-            if standing["records"]:
-                tell("expired")
-            else:
-                standing["number"] = 0
-        else:
-            for record in sorted((json.loads(text) for batch in batches for text in batch["record"]),
-                                 key=lambda record: record["arrival"]):
-                latest = standing["stages"].get(record["status"])
+        def tell(order_id: str, kind: str, number: int, held: int, stages: dict) -> None:
+            updates.append((order_id, json.dumps({"kind": kind, "number": number, "records": held, "stages": stages})))
+
+        arrived = defaultdict(list)
+        if not state.hasTimedOut:
+            for batch in batches:
+                for order_id, text in zip(batch["order_id"], batch["record"]):
+                    arrived[order_id].append(json.loads(text))
+        for order_id, records in arrived.items():
+            number, _, held, stages = standing.get(order_id, (0, 0, 0, {}))
+            for record in sorted(records, key=lambda record: record["arrival"]):
+                latest = stages.get(record["status"])
                 if latest is None or record["time"] >= latest["time"]:
-                    standing["stages"][record["status"]] = {name: record[name] for name in ("time", "order") if name in record}
-                standing["records"] += 1
-                if len(standing["stages"]) == len(ASSEMBLY_STATUSES):
-                    standing["number"] += 1
-                    tell("completed")
-        if standing["records"] or standing["number"]:
-            state.update((json.dumps(standing),))
+                    stages[record["status"]] = {name: record[name] for name in ("time", "order") if name in record}
+                held += 1
+                if len(stages) == len(ASSEMBLY_STATUSES):
+                    number += 1
+                    tell(order_id, "completed", number, held, stages)
+                    held, stages = 0, {}
+            standing[order_id] = (number, now + (idle_ms if held else remembered_ms) if idle_ms else 0, held, stages)
+        if idle_ms:
+            for order_id, (number, until, held, stages) in list(standing.items()):
+                if until > now:
+                    continue
+                if held:
+                    tell(order_id, "expired", number, held, stages)
+                if held and number:
+                    standing[order_id] = (number, now + remembered_ms, 0, {})
+                else:
+                    del standing[order_id]
+        if standing:
+            state.update((json.dumps(standing, separators=(",", ":")),))
             if idle_ms:
-                state.setTimeoutDuration(idle_ms if standing["records"] else max(idle_ms, remembered_ms))
+                state.setTimeoutDuration(min(until for _, until, _, _ in standing.values()) - now)
         else:
             state.remove()
         if updates:
-            yield pd.DataFrame({"order_id": key[0], "update": updates})
+            yield pd.DataFrame(updates, columns=["order_id", "update"])
 
     return track
 
@@ -99,8 +116,9 @@ def assembly_updates(topic_stream: DataFrame, timeout: str | None = DEFAULT_TIME
     placed = F.when(F.col("status") == "placed", F.struct(*PLACED_ATTRS))
     record = F.struct(F.array(F.unix_micros(ARRIVAL[0]), *(F.col(c).cast("bigint") for c in ARRIVAL[1:])).alias("arrival"),
                       "status", F.unix_micros("event_time").alias("time"), placed.alias("order"))
-    records = assembly_input(decode_events(topic_stream)).select("order_id", F.to_json(record).alias("record"))
-    told = records.groupBy("order_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("order_group")
+    records = assembly_input(decode_events(topic_stream)).select(group, "order_id", F.to_json(record).alias("record"))
+    told = records.groupBy("order_group").applyInPandasWithState(
         order_tracker(timeout, remembered), "order_id string, update string", "standing string", "append",
         GroupStateTimeout.ProcessingTimeTimeout if timeout else GroupStateTimeout.NoTimeout)
     update = told.select("order_id", F.from_json("update", _UPDATE).alias("u"))

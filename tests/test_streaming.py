@@ -1,7 +1,9 @@
 """The streaming assembly agrees with the batch fold, whatever its batches, and forgets idle orders."""
 
+import json
 import time
 
+import pandas as pd
 import pytest
 
 from courierflow.operators import assembly
@@ -70,3 +72,44 @@ def test_eviction_lands_a_large_topic_in_several_files(spark, small_dir, monkeyp
     replay.orphan_timeout_eviction(spark, small_dir, pause_s=0)
     half = spark.read.parquet(f"{small_dir}/order_events.parquet").count() / 2
     assert len(spark.read.parquet(f"{root}/landing").inputFiles()) > half / 500
+
+
+class _State:
+    """What the stateful function needs of a group's state, kept in memory."""
+
+    def __init__(self):
+        self.now, self.value, self.hasTimedOut = 1_000, None, False
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def update(self, value):
+        self.value = value
+
+    def setTimeoutDuration(self, milliseconds):
+        self.wake = self.now + milliseconds
+
+    def remove(self):
+        self.value = None
+
+
+def test_orders_of_a_group_are_told_apart():
+    state, track = _State(), live.order_tracker("2 seconds", "10 seconds")
+
+    def call(now, *records):
+        state.now, state.hasTimedOut = now, not records
+        rows = [(order, json.dumps({"arrival": [i], "status": status, "time": i})) for i, (order, status) in enumerate(records)]
+        told = [json.loads(text) | {"order": order}
+                for frame in track((0,), iter([pd.DataFrame(rows, columns=["order_id", "record"])]), state)
+                for order, text in zip(frame["order_id"], frame["update"])]
+        return [(u["kind"], u["order"], u["number"], u["records"]) for u in told]
+
+    stages = ["placed", "picked", "delivered"]
+    assert call(1_000, ("A", "placed"), *[("B", s) for s in stages], ("B", "placed")) == [("completed", "B", 1, 3)]
+    assert call(2_000, ("A", "picked")) == [] and state.wake == 3_000
+    assert call(3_500) == [("expired", "B", 1, 1)] and state.wake == 4_000
+    assert call(5_000, *[("B", s) for s in stages]) == [("completed", "B", 2, 3), ("expired", "A", 0, 2)]
+    assert call(15_000) == [] and not state.exists
