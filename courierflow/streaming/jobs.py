@@ -26,6 +26,7 @@ from courierflow.sources.topic import from_kafka
 from courierflow.streaming import assembly
 
 LAKE_PARTITIONS = ["order_date", "city"]
+FOLDER_FILES = 4
 #: How long an order may stay idle while a backlog is read.
 BACKLOG_TIMEOUT = "2 days"
 
@@ -53,8 +54,12 @@ def _start(writer: DataStreamWriter, available_now: bool, processing_time: str |
 
 def start_assembly(updates: DataFrame, lake_path: str, checkpoint_dir: str, available_now: bool = False,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Append the completed orders among assembly updates to the lake."""
+    """Append the completed orders among assembly updates to the lake.
+
+    A micro-batch adds at most ``FOLDER_FILES`` files to a partition of the lake, however many tasks assemble orders.
+    """
     done = assembly.completions(updates).withColumn("city", folder_city(F.col("city")))
+    done = done.repartition(*LAKE_PARTITIONS, F.pmod(F.xxhash64("order_id"), F.lit(FOLDER_FILES)))
     writer = (done.writeStream.format("parquet").option("path", lake_path)
               .option("checkpointLocation", f"{checkpoint_dir}/lake")
               .partitionBy(*LAKE_PARTITIONS).outputMode("append"))

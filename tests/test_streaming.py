@@ -113,3 +113,12 @@ def test_orders_of_a_group_are_told_apart():
     assert call(3_500) == [("expired", "B", 1, 1)] and state.wake == 4_000
     assert call(5_000, *[("B", s) for s in stages]) == [("completed", "B", 2, 3), ("expired", "A", 0, 2)]
     assert call(15_000) == [] and not state.exists
+
+
+def test_a_batch_adds_few_files_to_a_folder_of_the_lake(spark, tmp_path):
+    records = [payload(str(order), status, minute) for order in range(200)
+               for minute, status in enumerate(["placed", "picked", "delivered"])]
+    topic(spark, records).write.parquet(str(tmp_path / "topic"))
+    paths = replay_topic(spark, str(tmp_path / "topic"), str(tmp_path / "stream"), slices=1)
+    lake = read_lake_completions(spark, paths["lake"])
+    assert lake.count() == 200 and len(lake.inputFiles()) <= 4
