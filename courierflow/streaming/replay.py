@@ -1,6 +1,6 @@
 """Replays of the archived order-status topic through the streaming jobs.
 
-The archive is landed in broker order and read one bounded slice per micro-batch.
+The archive is landed in broker order and read in micro-batches of bounded size.
 A replay ends when all is read; its offsets and the state of open orders stay in
 the checkpoint, from where a stopped one goes on.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierflow.session import job_dir, ship_package, table_path
-from courierflow.sources.landing import SLICE_RECORDS, land_in_broker_order
+from courierflow.sources.landing import land_in_broker_order
 from courierflow.sources.topic import read_topic_archive
 from courierflow.streaming import assembly
 from courierflow.streaming.jobs import (
@@ -22,6 +22,11 @@ from courierflow.streaming.jobs import (
     start_assembly, start_hourly_rollup, start_monitor, start_update_log,
 )
 
+#: Records in a micro-batch of a replay.  Each writes anew the state of all groups that it touches, so few large ones are cheaper.
+BATCH_RECORDS = 4_000_000
+#: Files of a micro-batch: one task decodes a file, so that there are several.
+BATCH_FILES = 24
+
 
 def _stop_part_way(query: StreamingQuery) -> None:
     """Stop a query once it has finished a micro-batch, whatever it is doing then."""
@@ -43,10 +48,11 @@ def replay_topic(spark: SparkSession, topic_path: str, root: str, slices: int |
     ship_package(spark)
     topic = read_topic_archive(spark, topic_path)
     paths = {name: f"{root}/{name}" for name in ("landing", "lake", "monitor", "rollup", "checkpoints")}
-    land_in_broker_order(topic, paths["landing"], slices or max(3, -(-topic.count() // SLICE_RECORDS)))
+    slices = slices or max(3, -(-topic.count() // BATCH_RECORDS))
+    land_in_broker_order(topic, paths["landing"], slices * BATCH_FILES)
 
     def start() -> StreamingQuery:
-        records = read_topic_stream(spark, "files", paths["landing"], max_files_per_trigger=1)
+        records = read_topic_stream(spark, "files", paths["landing"], max_files_per_trigger=BATCH_FILES)
         return start_assembly(assembly.assembly_updates(records, timeout=None), paths["lake"], paths["checkpoints"],
                               available_now=True)
 

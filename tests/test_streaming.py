@@ -122,3 +122,10 @@ def test_a_batch_adds_few_files_to_a_folder_of_the_lake(spark, tmp_path):
     paths = replay_topic(spark, str(tmp_path / "topic"), str(tmp_path / "stream"), slices=1)
     lake = read_lake_completions(spark, paths["lake"])
     assert lake.count() == 200 and len(lake.inputFiles()) <= 4
+
+
+def test_a_replayed_batch_is_spread_over_several_files(spark, tmp_path):
+    topic(spark, [payload(str(i), "placed", 1) for i in range(500)]).write.parquet(str(tmp_path / "topic"))
+    paths = replay_topic(spark, str(tmp_path / "topic"), str(tmp_path / "stream"), slices=1)
+    assert len(spark.read.parquet(paths["landing"]).inputFiles()) > 8
+    assert len(list((tmp_path / "stream" / "checkpoints" / "lake" / "commits").glob("[0-9]*"))) == 1
