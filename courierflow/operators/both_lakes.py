@@ -30,7 +30,8 @@ def build_combined_star(curated: DataFrame, completed: DataFrame) -> dict[str, D
     Attributes of a member come from its batch orders, and from streamed ones only if it has no others.
     """
     checkpoint_root(curated.sparkSession)
-    orders = combined_orders(curated, completed).checkpoint()
+    # Files of the lake hold a day of a city each, so the tasks that read them get very different shares.
+    orders = combined_orders(curated, completed).repartition("order_id").checkpoint()
     dims = {name: star.build_dimension(orders, name, prefer=["source"]) for name in star.DIMENSIONS}
     fact = star.lookup_keys(orders, dims).select(
         "order_id", "source", "restaurant_id", "driver_id", "city", "order_date", "hour",

@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from courierflow.operators import both_lakes, recovery, star
 from courierflow.operators.assembly import assemble_from_topic
 from courierflow.operators.cleanse import curate_orders
-from courierflow.plans import events, warehouse
+from courierflow.plans import events, lake, warehouse
 from courierflow.schemas import TOPIC_SCHEMA
 from tests.compare import assert_same_rows
 from tests.test_cleansing import frame, order
@@ -55,3 +57,22 @@ def test_recovery_reads_the_topic_once(spark):
     found = recovery.recovered_orders(topic(spark, [("A", "A", "placed")]))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+
+
+def test_combined_load_deals_orders_out_evenly(spark, small_dir, monkeypatch):
+    lookup, held = star.lookup_keys, []
+
+    def counted(orders, dims):
+        held.extend(r["count"] for r in orders.groupBy(F.spark_partition_id()).count().collect())
+        return lookup(orders, dims)
+
+    monkeypatch.setattr(star, "lookup_keys", counted)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        both_lakes.build_combined_star(lake.curated_orders(spark, small_dir).coalesce(1),
+                                       events.order_assembly_backfill(spark, small_dir))
+    finally:
+        spark.conf.set(name, before)
+    assert max(held) < sum(held) / 4
