@@ -30,6 +30,8 @@ SIMILAR_PERCENT = 75
 FREQUENT_SHINGLES = 1_000_000
 #: Ids that may be broadcast to pick the texts of candidate documents.
 BROADCAST_IDS = 1_000_000
+#: Bytes of text whose shingles are found at once; a worker needs about fifty times as much for it.
+TEXT_BYTES = 1 << 18
 
 _TOKEN_BITS = 52
 _TOKEN = np.uint64((1 << _TOKEN_BITS) - 1)
@@ -72,7 +74,9 @@ def _profile(n: int):
         held: list[np.ndarray] = []
 
         def frequent() -> pa.RecordBatch:
-            tokens = np.sort(np.concatenate(held)) if held else np.zeros(0, np.uint64)
+            tokens = np.concatenate(held) if held else np.zeros(0, np.uint64)
+            held.clear()
+            tokens.sort()
             edges = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])) if len(tokens) else np.zeros(1, int)
             counts = np.diff(edges)
             often = counts >= _LOCALLY_FREQUENT
@@ -81,7 +85,7 @@ def _profile(n: int):
             return pa.RecordBatch.from_arrays([none] * (len(names) - 2) + [pa.array(tokens), pa.array(counts)], names=names)
 
         for batch in batches:
-            for begin, end in blocks(batch.column("text")):
+            for begin, end in blocks(batch.column("text"), TEXT_BYTES):
                 keys, sizes = shingle_sets(batch.column("text")[begin:end], n)
                 tokens = keys & _TOKEN
                 high = _sums(mix(tokens + np.uint64(1)), sizes)
@@ -101,7 +105,6 @@ def _profile(n: int):
                 if sum(map(len, held)) > _COUNTED_SHINGLES:
                     yield frequent()
                     seen.clear()
-                    held.clear()
         yield frequent()
     return run
 
@@ -127,9 +130,9 @@ def _prefixes(n: int, percent: int, counts: Broadcast):
         known, df = counts.value
         bits = np.zeros(1 << 24, bool)
         bits[known >> np.uint64(_TOKEN_BITS - 24)] = True
-        level = np.minimum(np.log2(df + 1), (1 << _LEVEL_BITS) - 1).astype(np.uint64)
+        level = np.minimum(np.log2(df + 1), (1 << _LEVEL_BITS) - 1).astype(np.uint8)
         for batch in batches:
-            for begin, end in blocks(batch.column("text")):
+            for begin, end in blocks(batch.column("text"), TEXT_BYTES):
                 keys, sizes = shingle_sets(batch.column("text")[begin:end], n)
                 tokens = keys & _TOKEN
                 met = np.ones(len(keys))
@@ -167,7 +170,7 @@ def _sets(n: int):
     """Rows ``(id, shingles)``: each document's set as packed 64-bit numbers, sorted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in blocks(batch.column("text")):
+            for begin, end in blocks(batch.column("text"), TEXT_BYTES):
                 keys, sizes = shingle_sets(batch.column("text")[begin:end], n)
                 packed = (keys & _TOKEN).tobytes()
                 ends = (np.cumsum(sizes) * 8).tolist()

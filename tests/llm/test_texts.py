@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -17,7 +18,7 @@ from courierflow.llm import byte_bpe, personal_data
 from courierflow.llm.decontamination import find_contamination, remove_benchmark_passages
 from courierflow.llm.language import excerpts, fit_languages, predict_language
 from courierflow.llm.links import linked_groups
-from courierflow.llm.ngram_join import _most_frequent, similar_document_groups
+from courierflow.llm.ngram_join import _most_frequent, _sets, similar_document_groups
 
 DOCS = "doc_id long, text string, words string, n_hit long"
 
@@ -72,6 +73,18 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(docs)
 
 
+def test_shingles_of_a_batch_take_little_memory():
+    words = [str(n) for n in range(50_000)]
+    rng = random.Random(1)
+    batch = pa.record_batch({"id": list(range(1000)), "text": [" ".join(rng.choices(words, k=500)) for _ in range(1000)]})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, _sets(5)(iter([batch])))) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 10 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_similar_documents_with_null_and_repeated_ids(spark):
     rows = [(5, "a b c d e f", "", 0), (5, "a b c d e f", "", 0), (None, "a b c d e f", "", 0), (None, "else", "", 0)]
     found = similar_document_groups(spark.createDataFrame(rows, DOCS)).collect()
