@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
-from courierflow.llm.workers import prepare_workers
+from courierflow.llm.workers import give_back_memory, prepare_workers, thrifty
 
 #: How the texts are split; goes with the vocabulary files for byte-level BPE.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -276,6 +276,7 @@ def _encoder(shared) -> Encoder:
     key = hash(shared.value)
     if key not in _encoders:
         _encoders[key] = Encoder(read_ranks(shared.value))
+        give_back_memory()
     return _encoders[key]
 
 
@@ -311,7 +312,7 @@ def encode_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], names=[*kept, "tokens"])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(thrifty(run), schema)
 
 
 def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -337,4 +338,4 @@ def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
                 decoded = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(starts), data])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], decoded], names=part.schema.names)
 
-    return encoded.mapInArrow(run, encoded.schema)
+    return encoded.mapInArrow(thrifty(run), encoded.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import ALPHANUMERIC, Words, blocks
-from courierflow.llm.workers import prepare_workers
+from courierflow.llm.workers import prepare_workers, thrifty
 from courierflow.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -163,7 +163,7 @@ def _marked(docs: DataFrame, scanners: Iterable[Broadcast]) -> DataFrame:
                         [values.get(f.name, part.column(i)) for i, f in enumerate(part.schema)],
                         names=part.schema.names)
 
-        found = found.mapInArrow(look, schema)
+        found = found.mapInArrow(thrifty(look), schema)
     return found
 
 
@@ -195,7 +195,7 @@ def _map_texts(docs: DataFrame, change: Callable[[pa.RecordBatch, pa.Array], tup
                 columns = [texts if i == place else c for i, c in enumerate(part.columns)]
                 yield pa.RecordBatch.from_arrays(columns, names=part.schema.names).filter(pa.array(~gone))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(thrifty(run), docs.schema)
 
 
 def _cut_by_many(docs: DataFrame, scanners: list[Broadcast]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
-from courierflow.llm.workers import prepare_workers
+from courierflow.llm.workers import prepare_workers, thrifty
 
 #: Labelled texts per language that a model is fitted on.
 TEXTS_PER_LANGUAGE = 400
@@ -169,4 +169,4 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
                                                  names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(thrifty(run), schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courierflow.llm.links import linked_groups
 from courierflow.llm.words import NOT_SPACE, Words, blocks, mix
-from courierflow.llm.workers import prepare_workers
+from courierflow.llm.workers import prepare_workers, thrifty
 from courierflow.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -200,10 +200,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     chosen = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = docs.join(chosen, "id", "left_semi").mapInArrow(_sets(n), "id bigint, shingles binary")
+    sets = docs.join(chosen, "id", "left_semi").mapInArrow(thrifty(_sets(n)), "id bigint, shingles binary")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(_compare(percent), "a bigint, b bigint").checkpoint())
+            .select("a", "b", "left", "right").mapInArrow(thrifty(_compare(percent)), "a bigint, b bigint").checkpoint())
 
 
 def _short(side: str, percent: int) -> Column:
@@ -257,7 +257,7 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
     prepare_workers(spark)
     checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-    profile = docs.mapInArrow(_profile(n), ", ".join(
+    profile = docs.mapInArrow(thrifty(_profile(n)), ", ".join(
         f"{c} bigint" for c in ("id", "size", "high", "low", *_SIGNATURE, "shingle", "df"))).checkpoint()
 
     documents = profile.where("size is not null").select("id", "size", "high", "low")
@@ -268,7 +268,7 @@ def similar_document_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: in
 
     # Entries of shingles that only one document has in its prefix can't lead to a pair.
     index = (docs.where("id is not null")
-             .mapInArrow(_prefixes(n, percent, frequent), "shingle bigint, id bigint, size int, shared int, place int"))
+             .mapInArrow(thrifty(_prefixes(n, percent, frequent)), "shingle bigint, id bigint, size int, shared int, place int"))
     group = Window.partitionBy("shingle")
     index = (index.withColumn("others", F.min("id").over(group) < F.max("id").over(group)).where("others").drop("others")
              .join(same_set.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")

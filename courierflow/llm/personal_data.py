@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from courierflow.llm.words import blocks, text_bytes
-from courierflow.llm.workers import prepare_workers
+from courierflow.llm.workers import prepare_workers, thrifty
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -170,7 +170,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                          for row in range(len(part))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(spans, kind)], names=schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(thrifty(run), schema)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([texts if i == place else c for i, c in enumerate(part.columns)],
                                                  names=part.schema.names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(thrifty(run), docs.schema)
 
 
 def _masked(text: str, spans: list[tuple[int, int, str, bool]]) -> str:

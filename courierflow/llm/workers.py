@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from courierflow.session import checkpoint_root, ship_package
@@ -20,3 +24,23 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     if spark.conf.get("parquet.block.size", None) is None:
         spark.conf.set("parquet.block.size", ROW_GROUP_BYTES)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which Arrow and the C library otherwise keep for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in glibc
+    if trim:
+        trim(0)
+
+
+def thrifty(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function for ``mapInArrow``, which gives back memory at the end of a task.
+
+    Workers live on between tasks.  Idle ones would hold the most that they ever
+    needed, next to those that are at work in the same executor.
+    """
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+    return lean

@@ -7,6 +7,7 @@ import re
 import time
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -19,6 +20,7 @@ from courierflow.llm.decontamination import find_contamination, remove_benchmark
 from courierflow.llm.language import excerpts, fit_languages, predict_language
 from courierflow.llm.links import linked_groups
 from courierflow.llm.ngram_join import _most_frequent, _sets, similar_document_groups
+from courierflow.llm.workers import thrifty
 
 DOCS = "doc_id long, text string, words string, n_hit long"
 
@@ -73,6 +75,27 @@ def test_similar_documents_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_groups(docs)
 
 
+def held_mb() -> int:
+    """Memory of this process without mapped files."""
+    with open("/proc/self/status", encoding="ascii") as file:
+        return next(int(line.split()[1]) for line in file if line.startswith("RssAnon")) >> 10
+
+
+def test_a_task_gives_back_its_memory():
+    last = []
+
+    def run(batches):
+        arrays = [np.ones(8_000) for _ in range(3_200)]
+        last.append(np.ones(8_000))  # stays, so that the memory below it isn't returned by itself
+        yield from batches
+        del arrays
+
+    before = held_mb()
+    during = [held_mb() for _ in thrifty(run)(iter([pa.record_batch({"id": [1]})]))]
+    assert during[0] > before + 150
+    assert held_mb() < before + 50
+
+
 def test_shingles_of_a_batch_take_little_memory():
     words = [str(n) for n in range(50_000)]
     rng = random.Random(1)
